@@ -56,7 +56,7 @@ def known_frauds_per_day(labelled: DataFrame) -> DataFrame:
 
 def recent_risk(labelled: DataFrame, spans: Sequence[int] = RECENT_SPANS) -> DataFrame:
     """Per merchant and trading date: payments, reports and their ratio in the days before it."""
-    calendar = Window.partitionBy("merchant_id").orderBy("date")
+    calendar = Window.partitionBy("merchant_id").orderBy("day")
     counts, columns = {}, []
     for days in spans:
         span = calendar.rangeBetween(-days, -1)
@@ -64,7 +64,8 @@ def recent_risk(labelled: DataFrame, spans: Sequence[int] = RECENT_SPANS) -> Dat
         counts[payments] = F.zeroifnull(F.sum("payments").over(span))
         counts[frauds] = F.zeroifnull(F.sum("reported_frauds").over(span))
         columns += [payments, frauds, f"try_divide({frauds}, {payments}) AS risk_{days}d"]
-    trading_dates = _daily_activity(labelled).withColumns(counts).where("payments > 0")
+    activity = _daily_activity(labelled).withColumn("day", F.unix_date("date"))
+    trading_dates = activity.withColumns(counts).where("payments > 0")
     return trading_dates.selectExpr("merchant_id", "date AS transaction_date", *columns)
 
 

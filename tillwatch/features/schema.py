@@ -34,7 +34,7 @@ FEATURES = StructType(
         *_fields(DateType(), "reported_date", "transaction_date"),
         *_fields(IntegerType(), "transaction_during_weekend", "transaction_during_night"),
         *(
-            StructField(name, LongType() if "count" in name else DoubleType())
+            StructField(name, LongType() if "_tx_count_" in name else DoubleType())
             for name in rolling_columns()
         ),
         *_fields(DoubleType(), *AMOUNT_COLUMNS, *GAP_COLUMNS),

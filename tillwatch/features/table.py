@@ -37,16 +37,23 @@ LEGACY_RULES = FeatureRules(checked_ids=(), local_clocks=False, compounded_fraud
 
 
 def build_features(inputs: Inputs, rules: FeatureRules = CURRENT_RULES) -> DataFrame:
-    """Clean and label the payments and add every feature.
+    """Clean and label the payments of a data folder, and add every feature."""
+    clean = clean_rows(inputs.payments_with_extras(), rules.checked_ids)
+    return add_features(add_labels(clean, inputs.reports()), inputs, rules)
+
 
-    The rows are shuffled three times: by payment, by merchant and by account. The widest steps come
-    last, so no shuffle carries their columns.
+def add_features(
+    labelled: DataFrame, lookups: Inputs, rules: FeatureRules = CURRENT_RULES
+) -> DataFrame:
+    """Add every feature to clean, labelled payments.
+
+    The rows are shuffled once by merchant and once by account. The widest steps come last, so that
+    neither shuffle carries their columns.
     """
-    clean = clean_rows(inputs.payments_with_extras(), rules.checked_ids)
-    labelled = materialize(add_labels(clean, inputs.reports()))
+    labelled = materialize(labelled)
     with_risk = add_merchant_risk(labelled, rules.compounded_fraud_count)
     histories = add_account_features(accounts.account_histories(with_risk, sized_like=labelled))
-    return finish_features(accounts.history_rows(histories), inputs, rules)
+    return finish_features(accounts.history_rows(histories), lookups, rules)
 
 
 def add_account_features(histories: OrderedGroups) -> OrderedGroups:

@@ -28,3 +28,11 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     """Leave the success marker in `folder`, unless Spark has done so already."""
     filesystem, marker = resolve(spark, f"{folder}/{_SUCCESS_MARKER}")
     filesystem.createNewFile(marker)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new name that is not in use yet."""
+    filesystem, origin = resolve(spark, source)
+    _, destination = resolve(spark, target)
+    if filesystem.exists(destination) or not filesystem.rename(origin, destination):
+        raise OSError(f"Could not rename {source} to {target}.")

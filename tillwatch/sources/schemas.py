@@ -65,3 +65,8 @@ ZONES = (
 )
 
 POSTCODE_AREAS = StructType().add("uk_postcode_area", StringType())
+
+
+def extended(schema: StructType, columns: str) -> StructType:
+    """`schema` followed by further `columns` in DDL."""
+    return StructType([*schema, *StructType.fromDDL(columns)])

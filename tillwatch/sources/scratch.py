@@ -70,3 +70,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Like `materialize`, for steps that need the partitions and their row order kept."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` on the executors during the block. Lost partitions are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
