@@ -51,10 +51,13 @@ def priced_payments(payments: DataFrame) -> DataFrame:
 
 
 def account_histories(payments: DataFrame, sized_like: DataFrame | None = None) -> OrderedGroups:
-    """Each account's payments in order of time, then `event_id`, then arrival."""
+    """Each account's payments in order of time, then `event_id`, then arrival.
+
+    If `payments` is costly to compute, pass a stored table of the same payments as `sized_like`.
+    """
     timed = payments.withColumn("_micros", F.unix_micros("transaction_time"))
     order = ["_micros", "event_id", "ingest_seq"]
-    return OrderedGroups.of(timed, ["account_number"], order, sized_like)
+    return OrderedGroups.of(timed, ["account_number"], order, sized_like, sized_like is not None)
 
 
 def history_rows(histories: OrderedGroups) -> DataFrame:

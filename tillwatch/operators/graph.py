@@ -53,7 +53,7 @@ def spread_from_seeds(edges: DataFrame, seeds: DataFrame, steps: int, restart: f
         parts = values.selectExpr(
             "node", f"explode(sequence(0L, {last_shard})) AS shard", "value / neighbours AS part"
         )
-        received = sharded.join(parts.hint("shuffle_hash"), ["node", "shard"]).selectExpr(
+        received = sharded.join(parts, ["node", "shard"]).selectExpr(
             "neighbour AS node", "0L AS neighbours", f"{1 - restart}D * part AS value"
         )
         values = (

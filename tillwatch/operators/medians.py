@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tillwatch.operators.joins import attach
-from tillwatch.operators.ordered import SLICE, OrderedGroups, cut_into_slices, total
+from tillwatch.operators.ordered import (
+    SLICE,
+    OrderedGroups,
+    cut_into_slices,
+    running_across_slices,
+    total,
+)
 from tillwatch.session import shuffle_partitions
 from tillwatch.sources.scratch import materialize
 
@@ -23,17 +29,23 @@ _SKETCH_SIZE = 2048
 def group_medians(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """One row per group with the exact median of its values, which must not be null.
 
-    Spark's own `median` gathers all distinct values of a group in the memory of one task.
+    Spark's own `median` holds a group's distinct values in the memory of one task, so oversized
+    groups are ranked instead.
     """
-    tallies = df.groupBy(*keys, value).agg(F.expr("count(*) AS _copies"))
-    ranked = OrderedGroups.of(tallies, keys, [value], sized_like=df).running(_upto=total("_copies"))
-    sizes = df.groupBy(*keys).agg(F.expr("count(*) AS _size"))
-    return (
-        attach(ranked.rows(), sizes, keys, nulls_match=True)
-        .where("2 * _upto >= _size AND 2 * (_upto - _copies) <= _size")
-        .groupBy(*keys)
-        .agg(F.avg(value).cast("double").alias(name))
-    )
+    groups = OrderedGroups.of(df.select(*keys, value), keys, [value])
+
+    def by_rank(rows: DataFrame) -> DataFrame:
+        tallies = groups.in_slices(rows.groupBy(*keys, value).agg(F.expr("count(*) AS _copies")))
+        sizes = tallies.groupBy(*keys).agg(F.expr("sum(_copies) AS _size"))
+        ranked = running_across_slices(tallies, keys, [value], {"_upto": total("_copies")})
+        return (
+            attach(ranked, sizes, keys, nulls_match=True)
+            .where("2 * _upto >= _size AND 2 * (_upto - _copies) <= _size")
+            .groupBy(*keys)
+            .agg(F.avg(value).cast("double").alias(name))
+        )
+
+    return groups.each(lambda rows: rows.groupBy(*keys).agg(F.median(value).alias(name)), by_rank).rows()
 
 
 def running_median(groups: OrderedGroups, value: str, position: str, name: str) -> OrderedGroups:

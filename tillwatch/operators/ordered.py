@@ -27,6 +27,8 @@ _DEFAULT_MAX_GROUP_ROWS = 1_000_000
 _WORTH_SLICING = 0.05
 # How many rows of the smallest group worth slicing the size estimate gets to see.
 _SAMPLED_ROWS = 200
+# Slices reach their tasks by hash, which evens out only with more slices than tasks.
+_SLICES_PER_TASK = 2
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -84,12 +86,13 @@ class OrderedGroups:
         keys: Sequence[str],
         order: Sequence[str],
         sized_like: DataFrame | None = None,
+        costly: bool = False,
     ) -> OrderedGroups:
         """Find the groups that exceed the row limit or their fair share of a shuffle.
 
-        Sizes are estimated from a sample. They only choose a group's route, and both routes give
-        the same values. If `df` is costly to compute, pass a cheap table with about the same keys
-        as `sized_like`; `df` is then computed only once.
+        Sizes are estimated from a sample of `df`, or of `sized_like`, a cheaper table with about
+        the same keys. They only choose a group's route, and both routes give the same values.
+        Parting the groups reads `df` three times, so a `costly` one is stored first.
         """
         limit, tasks = max_group_rows(df.sparkSession), shuffle_partitions(df.sparkSession)
         smallest = limit * _WORTH_SLICING
@@ -103,20 +106,22 @@ class OrderedGroups:
 
         hot = materialize(sizes.where(F.col("_rows") > bound))
         hot_rows = hot.agg(F.sum("_rows")).first()[0] or 0
-        rows = df if sized_like is None else materialize(df)
+        rows = materialize(df) if costly else df
         return cls(
             tuple(keys),
             tuple(order),
             ordinary=attach(rows, hot, keys, "left_anti", nulls_match=True),
             oversized=attach(rows, hot, keys, "left_semi", nulls_match=True),
-            slices=max(tasks, math.ceil(hot_rows / limit)),
+            slices=max(_SLICES_PER_TASK * tasks, math.ceil(hot_rows / limit)),
         )
 
     def running(self, **aggregates: Running) -> OrderedGroups:
         """Add one column per running aggregate."""
         return self.each(
             lambda rows: _running_within(rows, self.keys, self.order, aggregates),
-            lambda rows: _running_across(self.in_slices(rows), self.keys, self.order, aggregates),
+            lambda rows: running_across_slices(
+                self.in_slices(rows), self.keys, self.order, aggregates
+            ),
         )
 
     def with_columns(self, **columns: Column) -> OrderedGroups:
@@ -155,37 +160,24 @@ class OrderedGroups:
 def cut_into_slices(
     df: DataFrame, order: Sequence[Column | str], slices: int, column: str = SLICE
 ) -> DataFrame:
-    """Number runs of about equally many consecutive rows, and give each run its own partition.
+    """Number runs of about equally many consecutive rows.
 
     The rows are stored because Spark draws new range bounds whenever it plans the shuffle again.
     """
     numbered = df.repartitionByRange(slices, *order).withColumn(column, F.spark_partition_id())
-    return materialize(numbered).repartitionById(slices, column)
+    return materialize(numbered)
 
 
 def running_over_table(df: DataFrame, order: Sequence[str], **aggregates: Running) -> DataFrame:
     """Add running aggregates along one order of the whole table."""
-    sliced = cut_into_slices(df, order, shuffle_partitions(df.sparkSession))
-    return _running_across(sliced, (), order, aggregates).drop(SLICE)
+    sliced = cut_into_slices(df, order, _SLICES_PER_TASK * shuffle_partitions(df.sparkSession))
+    return running_across_slices(sliced, (), order, aggregates).drop(SLICE)
 
 
-def _running_within(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Running]
-) -> DataFrame:
-    group = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumns(
-        {
-            name: spec.aggregate(spec.value).over(
-                group.rowsBetween(Window.unboundedPreceding, spec.frame_end)
-            )
-            for name, spec in aggregates.items()
-        }
-    )
-
-
-def _running_across(
+def running_across_slices(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Running]
 ) -> DataFrame:
+    """Add running aggregates to groups that `cut_into_slices` has cut along `keys` and `order`."""
     slice_key = [*keys, SLICE]
     carried = {f"_carried_{name}": spec for name, spec in aggregates.items()}
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -198,3 +190,17 @@ def _running_across(
     merged = {name: spec.merge(f"_carried_{name}", name) for name, spec in aggregates.items()}
     joined = attach(local, materialize(carry), slice_key, nulls_match=True)
     return joined.withColumns(merged).drop(*carried)
+
+
+def _running_within(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Running]
+) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumns(
+        {
+            name: spec.aggregate(spec.value).over(
+                group.rowsBetween(Window.unboundedPreceding, spec.frame_end)
+            )
+            for name, spec in aggregates.items()
+        }
+    )

@@ -25,16 +25,17 @@ def top_per_group(
 ) -> DataFrame:
     """Each group's `limit` rows with the highest values, numbered from 1 in column `name`.
 
-    Ties go to the lowest `tie_break`, which must be unique. Rows compete in heats first, so the
-    task that ranks a group sees a bounded number of them however many partitions there are.
+    Ties go to the lowest `tie_break`, which must be unique. Each input partition sends on only its
+    own best rows, and those compete in heats first, so the task that ranks a group sees a bounded
+    number of them however many partitions there are.
     """
 
-    def best(rows: DataFrame, *partition: Column | str) -> DataFrame:
+    def best(rows: DataFrame, *partition: str) -> DataFrame:
         ranking = Window.partitionBy(*partition).orderBy(F.desc(highest), tie_break)
         return rows.withColumn(name, F.row_number().over(ranking)).where(F.col(name) <= limit)
 
-    heat = F.pmod(F.xxhash64(tie_break), F.lit(_HEATS))
-    return best(best(df, *keys, heat), *keys)
+    entrants = df.withColumn("_heat", F.spark_partition_id() % _HEATS)
+    return best(best(entrants, *keys, "_heat").drop("_heat"), *keys)
 
 
 def sorted_with_index(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

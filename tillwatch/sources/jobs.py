@@ -55,13 +55,16 @@ def import_csv_files(
     columns as text. Time zones come from the IANA database.
     """
     tables = Inputs(spark, data_dir)
-    # A file is read by one task from top to bottom, so the ids rise along its lines.
-    placed = read_csv(spark, payments, schemas.DELIVERED_PAYMENTS).selectExpr(
-        "*", "input_file_name() AS _file", "monotonically_increasing_id() AS _line"
-    )
-    numbered = sorted_with_index(placed, ["_file", "_line"], "ingest_seq").drop("_file", "_line")
-    publish_table(numbered, tables.path("card_transactions"))
-    publish_table(read_csv(spark, reports, schemas.REPORTS), tables.path("fraud_reports"))
+    place = {
+        "_file": F.input_file_name(),
+        "_block": F.input_file_block_start(),
+        "_line": F.monotonically_increasing_id(),
+    }
+    delivered = read_csv(spark, payments, schemas.DELIVERED_PAYMENTS, multi_line=False)
+    numbered = sorted_with_index(delivered.withColumns(place), list(place), "ingest_seq")
+    publish_table(numbered.drop(*place), tables.path("card_transactions"))
+    reported = read_csv(spark, reports, schemas.REPORTS, multi_line=False)
+    publish_table(reported, tables.path("fraud_reports"))
     publish_table(standard_zones(spark), tables.path("country_zones"))
     lookups = {
         "mcc_industries": industries,

@@ -42,7 +42,7 @@ class ReviewQueue(MergingStream):
 
     def merge(self, label: str, batch: DataFrame) -> None:
         fresh = first_per_group(self.table.lacking(batch, ["event_id"]), ["event_id"], ["score_id"])
-        months = OrderedGroups.of(fresh, ["month_end"], ["score_id"], sized_like=batch)
+        months = OrderedGroups.of(fresh, ["month_end"], ["score_id"], sized_like=batch, costly=True)
         used = self.table.read().groupBy("month_end").agg(F.count("*").alias("used"))
         alerts = (
             attach(months.running(place=position()).rows(), used, ["month_end"])

@@ -1,22 +1,23 @@
 """Runs of payments in quick succession on one account, a typical sign of a stolen card."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.features.accounts import dated_payments
 from tillwatch.functions.money import total_amount
+from tillwatch.functions.times import MICROS_PER_HOUR
+from tillwatch.incremental.days import DAY, add_day, on_days_of
 from tillwatch.operators.joins import attach
 from tillwatch.sources.commit_table import CommitTable
 from tillwatch.sources.scratch import materialize
 from tillwatch.streaming.base import MergingStream
 
-MAX_GAP_SECONDS = 3600
 MIN_PAYMENTS = 3
 
-_GAP = f"INTERVAL {MAX_GAP_SECONDS} SECONDS"
-_CELL_SCHEMA = """
-    account_number string, slot bigint, merchant_id string, first_time timestamp,
-    last_time timestamp, payments bigint, total_amount decimal(28,2)
+_HOUR = ("account_number", "hour")
+_CELL_SCHEMA = f"""
+    account_number string, hour bigint, merchant_id string, first_time timestamp,
+    last_time timestamp, payments bigint, total_amount decimal(28,2), {DAY} int
 """
 
 
@@ -44,36 +45,33 @@ class PaymentBursts(MergingStream):
         )
 
     def merge(self, label: str, batch: DataFrame) -> None:
-        """Rebuild each account's runs from its earliest new payment on, and replace the old ones."""
-        self._cells.commit(label, _cells(batch))
-        news = self._cells.rows_of(label).groupBy("account_number").agg(F.expr("min(first_time) news"))
-        outdated = materialize(
-            attach(self.table.matching(news, ["account_number"]), news, ["account_number"])
-            .where(f"last_time >= news - {_GAP}")
-            .select(*self.key)
-        )
-        # A run too short to be stored spans at most MIN_PAYMENTS - 2 gaps, after one more.
-        reach = news.selectExpr("*", f"news - {MIN_PAYMENTS - 1} * {_GAP} AS first_time")
-        tails = materialize(
-            reach.unionByName(outdated, allowMissingColumns=True)
-            .groupBy("account_number")
-            .agg(F.min("news").alias("news"), F.expr(f"min({_slot('first_time')}) AS since"))
-        )
-        oldest = F.col("slot") >= F.lit(tails.agg(F.min("since")).first()[0])
-        cells = attach(self._cells.read().where(oldest), tails, ["account_number"], "inner")
-        rebuilt = _runs(cells.where("slot >= since")).where(
-            f"last_time >= news AND payments >= {MIN_PAYMENTS}"
-        )
-        self.table.commit(label, rebuilt, removed=outdated)
+        """Rebuild the runs that the batch's payments belong to, and no others."""
+        self._cells.commit(label, add_day(_cells(batch), "first_time").sortWithinPartitions(DAY))
+        new = self._cells.rows_of(label)
+        absorbed = materialize(_touched(self.table.matching(new, ["account_number"]), new))
+
+        # A run that was too short to be stored reaches one hour further out with each payment.
+        around_new = _each_hour(new, margin=MIN_PAYMENTS - 1).select(*_HOUR)
+        hours = around_new.union(_each_hour(absorbed).select(*_HOUR))
+        days = on_days_of(add_day(hours, F.expr("timestamp_seconds(3600 * hour)")))
+        old = self._cells.before(label).matching(hours, _HOUR, days)
 
+        cells = new.selectExpr("*", "true AS is_new").union(materialize(old).selectExpr("*", "false"))
+        rebuilt = _runs(cells).where(f"is_new AND payments >= {MIN_PAYMENTS}")
+        self.table.commit(label, rebuilt, removed=absorbed)
 
-def _slot(time: str) -> str:
-    return f"floor(unix_seconds({time}) / {MAX_GAP_SECONDS})"
+
+def _hour_of(time: str) -> str:
+    return f"floor(unix_seconds({time}) / 3600)"
+
+
+def _extent() -> list[Column]:
+    return [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
 
 
 def _cells(payments: DataFrame) -> DataFrame:
-    slot = F.expr(_slot("transaction_time")).alias("slot")
-    return payments.groupBy("account_number", slot, "merchant_id").agg(
+    hour = F.expr(_hour_of("transaction_time")).alias("hour")
+    return payments.groupBy("account_number", hour, "merchant_id").agg(
         F.min("transaction_time").alias("first_time"),
         F.max("transaction_time").alias("last_time"),
         F.count("*").alias("payments"),
@@ -81,22 +79,44 @@ def _cells(payments: DataFrame) -> DataFrame:
     )
 
 
+def _each_hour(extents: DataFrame, margin: int = 0) -> DataFrame:
+    """A copy of each row for every `hour` it spans, and `margin` more on either side."""
+    first, last = _hour_of("first_time"), _hour_of("last_time")
+    return extents.withColumn("hour", F.expr(f"explode(sequence({first} - {margin}, {last} + {margin}))"))
+
+
+def _touched(bursts: DataFrame, new: DataFrame) -> DataFrame:
+    """The extents of the stored bursts that some new payment lies in or within an hour of."""
+    news = new.groupBy(*_HOUR).agg(*_extent()).toDF(*_HOUR, "new_first", "new_last")
+    return (
+        attach(_each_hour(bursts, margin=1), news, _HOUR, "inner")
+        .where(_follows("last_time", "new_first") & _follows("new_last", "first_time"))
+        .select("account_number", "first_time", "last_time")
+        .distinct()
+    )
+
+
+def _follows(end: Column | str, start: Column | str) -> Column:
+    return F.unix_micros(start) - F.unix_micros(end) <= MICROS_PER_HOUR
+
+
 def _runs(cells: DataFrame) -> DataFrame:
-    hours = Window.partitionBy("account_number").orderBy("slot")
-    continues = F.col("first_time") <= F.lag("last_time").over(hours) + F.expr(_GAP)
+    in_order = Window.partitionBy("account_number").orderBy("hour")
+    continues = _follows(F.lag("last_time").over(in_order), "first_time")
     starts = (
-        cells.groupBy("account_number", "slot")
-        .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
+        cells.groupBy(*_HOUR)
+        .agg(*_extent())
         .withColumn("opening", F.when(continues, None).otherwise(F.col("first_time")))
-        .select("account_number", "slot", F.max("opening").over(hours).alias("start"))
+        .select(*_HOUR, F.max("opening").over(in_order).alias("start"))
     )
     return (
-        attach(cells, starts, ["account_number", "slot"])
-        .groupBy("account_number", "news", F.col("start").alias("first_time"))
+        attach(cells, starts, _HOUR)
+        .groupBy("account_number", "start")
         .agg(
-            F.max("last_time").alias("last_time"),
+            *_extent(),
             F.sum("payments").alias("payments"),
             F.count_distinct("merchant_id").alias("merchants"),
             total_amount("total_amount").alias("total_amount"),
+            F.bool_or("is_new").alias("is_new"),
         )
     )

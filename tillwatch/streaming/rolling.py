@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.features.accounts import SPANS, priced_payments, rolling_columns, rolling_features
 from tillwatch.features.schema import FEATURES
-from tillwatch.incremental.payments import DAY, add_day, on_days_of
+from tillwatch.incremental.days import DAY, add_day, on_days_of
 from tillwatch.operators.joins import attach
 from tillwatch.operators.ordered import OrderedGroups, maximum, total
 from tillwatch.operators.trailing import trailing_totals
@@ -46,7 +46,7 @@ class LiveRollingSpend(MergingStream):
         )
 
     def merge(self, label: str, batch: DataFrame) -> None:
-        self._history.commit(label, batch)
+        self._history.commit(label, batch.sortWithinPartitions(DAY))
         arrivals = self._history.rows_of(label)
         earlier = self._history.before(label).matching(
             arrivals, ["account_number"], on_days_of(arrivals, days_back=max(SPANS))
