@@ -22,6 +22,8 @@ from tillwatch.sources.scratch import materialize
 FEATURE_TABLE = "features"
 FEATURE_CSV = "features_csv"
 
+_UNDECLARED = "_undeclared"
+
 
 @dataclass(frozen=True)
 class FeatureRules:
@@ -50,7 +52,7 @@ def add_features(
     The rows are shuffled once by merchant and once by account. The widest steps come last, so that
     neither shuffle carries their columns.
     """
-    labelled = materialize(labelled)
+    labelled = materialize(_pack_undeclared(labelled))
     with_risk = add_merchant_risk(labelled, rules.compounded_fraud_count)
     histories = add_account_features(accounts.account_histories(with_risk, sized_like=labelled))
     return finish_features(accounts.history_rows(histories), lookups, rules)
@@ -84,9 +86,9 @@ def finish_features(
             "sample_weight": sample_weight(),
         }
     )
-    extras = [name for name in complete.columns if name not in FEATURES.names]
-    quoted = ("`" + name.replace("`", "``") + "`" for name in extras)
-    return complete.selectExpr(*FEATURES.names, *quoted).fillna(MISSING).fillna(0)
+    others = [name for name in complete.columns if name not in FEATURES.names]
+    unpacked = (f"{name}.*" if name == _UNDECLARED else name for name in others)
+    return complete.selectExpr(*FEATURES.names, *unpacked).fillna(MISSING).fillna(0)
 
 
 def sample_weight() -> Column:
@@ -99,3 +101,10 @@ def publish_features(features: DataFrame, out_dir: str) -> DataFrame:
     stored = publish_table(features, f"{out_dir}/{FEATURE_TABLE}")
     publish_csv(stored.orderBy(*PAYMENT_ORDER), f"{out_dir}/{FEATURE_CSV}")
     return stored
+
+
+def _pack_undeclared(payments: DataFrame) -> DataFrame:
+    """Move undeclared columns into one struct, where no step can trip over their names."""
+    declared = [name for name in payments.columns if name in FEATURES.names]
+    quoted = [f"`{name.replace('`', '``')}`" for name in payments.columns if name not in declared]
+    return payments.select(*declared, F.struct(*quoted).alias(_UNDECLARED)) if quoted else payments

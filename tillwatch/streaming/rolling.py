@@ -1,9 +1,8 @@
 """Rolling spend as live scoring sees it: over the payments that had arrived at the time."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,12 +62,11 @@ def spend_on_arrival(
     groups where everything that gives arrived before everything that asks. Within a group, time
     alone decides, and a payment's totals are the sum of its answers.
     """
-    runs = _add_runs(arrivals.select(*_PAYMENT))
-    meetings = _meetings(runs, earlier).withColumns(
+    meetings = _meetings(_count_late(arrivals.select(*_PAYMENT)), earlier).withColumns(
         {"_payments": F.expr("int(gives)"), "_spent": F.expr("IF(gives, amount, 0)")}
     )
     groups = OrderedGroups.of(
-        materialize(meetings), ["account_number", "level", "block"], ["micros", "ingest_seq"]
+        meetings, ["account_number", "level", "block"], ["micros", "ingest_seq", "asks"]
     )
     totals = [f"{measure}_{days}d" for measure in ("_payments", "_spent") for days in spans]
     return (
@@ -82,43 +80,46 @@ def spend_on_arrival(
     )
 
 
-def _add_runs(arrivals: DataFrame) -> DataFrame:
-    """Number each account's runs from 0. A late payment starts a new one, so runs are in time order."""
-    return materialize(
+def _count_late(arrivals: DataFrame) -> DataFrame:
+    """Add `is_late`, for a payment older than one that came before it, and the `late` ones so far."""
+    counted = (
         OrderedGroups.of(arrivals, ["account_number"], ["ingest_seq"])
         .running(latest=maximum("micros"))
-        .running(run=total(F.expr("int(micros < latest)")))
-        .rows()
-        .drop("latest")
+        .with_columns(is_late=F.expr("micros < latest"))
+        .running(late=total(F.expr("int(is_late)")))
     )
+    # Busy accounts' rows are about to be copied the most, so they are mixed in with the others.
+    return materialize(counted.rows().repartition("ingest_seq"))
 
 
-def _meetings(runs: DataFrame, earlier: DataFrame) -> DataFrame:
+def _meetings(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
     """Groups, named by `level` and `block`, in which each payment meets every earlier one once.
 
-    Run 0 and the earlier batches give to all. Any later run gives to itself, and to those after it
-    as in a merge sort: at each level, the left half of a block of runs gives to the right half. An
-    account with r late payments thus costs about log2(r) copies of a row, and one without them none.
+    Earlier batches and punctual payments give to all, for whatever is newer came after them. Late
+    payments give in blocks of 1, 2, 4, ... as in a Fenwick tree: a payment with k late ones so far
+    asks one block for each bit set in k. An account without late payments costs nothing extra.
     """
-
-    def group(rows: DataFrame, level: str, block: str, gives: str, asks: str) -> DataFrame:
-        roles = [f"{level} AS level", f"{block} AS block", f"{gives} AS gives", f"{asks} AS asks"]
-        return rows.selectExpr(*_PAYMENT, *roles)
-
-    later = runs.where("run > 0").withColumn("run", F.expr("run - 1"))
-    ends = later.groupBy("account_number").agg(F.max("run").alias("last_run")).where("last_run > 0")
-    halves = (
-        attach(later, ends, ["account_number"], "inner")
-        .withColumn("level", F.expr("explode(sequence(0, length(bin(last_run)) - 1))"))
-        .withColumn("half", F.expr("shiftright(run, level)"))
-        .where("half | 1 <= shiftright(last_run, level)")
+    to_all = ["-1 AS level", "0L AS block"]
+    sizes = arrivals.where("is_late").groupBy("account_number").agg(F.expr("count(*) AS all_late"))
+    blocks = (
+        attach(arrivals.where("is_late"), sizes, ["account_number"])
+        .withColumn("level", _bits_of("all_late"))
+        .where("bit_get(late - 1, level) = 0")
+        .selectExpr(*_PAYMENT, "level", "shiftright(late - 1, level + 1)", "true", "false")
+    )
+    questions = (
+        arrivals.where("late > 0")
+        .withColumn("level", _bits_of("late"))
+        .where("bit_get(late, level) = 1")
+        .selectExpr(*_PAYMENT, "level", "shiftright(late, level + 1)", "false", "true")
     )
-    return reduce(
-        DataFrame.union,
-        [
-            group(earlier, level="-2", block="0L", gives="true", asks="false"),
-            group(runs, level="-2", block="0L", gives="run = 0", asks="true"),
-            group(later, level="-1", block="run", gives="true", asks="true"),
-            group(halves, level="level", block="half DIV 2", gives="half % 2 = 0", asks="half % 2 = 1"),
-        ],
+    return (
+        arrivals.selectExpr(*_PAYMENT, *to_all, "NOT is_late AS gives", "true AS asks")
+        .union(earlier.selectExpr(*_PAYMENT, *to_all, "true", "false"))
+        .union(blocks)
+        .union(questions)
     )
+
+
+def _bits_of(number: str) -> Column:
+    return F.expr(f"explode(sequence(0, length(bin({number})) - 1))")
