@@ -28,8 +28,15 @@ SCHEMAS = {
 }
 
 LOOKUPS = {
-    "mcc_industries": [("5411", "Groceries"), ("742", 'Cafés, "Bars" '), ("04", ""), ("", "A\r\nB")],
-    "country_codes": [("GB", "826"), ("NA", "516"), ("AU", "36"), ("XA", "1"), ("XB", "2"), ("XC", "3")],
+    "mcc_industries": [("5411", "Food"), ("742", 'Cafés, "Bars" '), ("04", ""), ("", "A\r\nB")],
+    "country_codes": [
+        ("GB", "826"),
+        ("NA", "516"),
+        ("AU", "36"),
+        ("XA", "1"),
+        ("XB", "2"),
+        ("XC", "3"),
+    ],
     "country_zones": [
         ("GB", 1, "Europe/London"),
         ("NA", 4, "Africa/Lagos"),
@@ -44,12 +51,13 @@ LOOKUPS = {
 
 ODD_TEXTS = [
     *(None, "", " ", "123", "abc", " a1", "a1 ", "a1\n", "a1\r", "a\r\n1", "é1", "A1", "a-1"),
-    *('"', '""', '"a1"', "a,1", "a\\", 'a\\"1', "#1", "﻿a1", "null", "NaN", "\\N", "a\t1"),
+    *('"', '""', '"a1"', "a,1", "a\\", 'a\\"1', "#1", "\ufeffa1", "null", "NaN", "\\N", "a\t1"),
     *("\U0001f4b3", "～", "missing_value", "x1" * 1500),
 ]
 
 _START = datetime(2022, 1, 1, tzinfo=UTC)
 _BUSY_INSTANT = datetime(2022, 3, 27, tzinfo=UTC)
+_POSTCODES = ("e14", "SW1A", "1E9", "KY11", "ZZ1", "90210")
 _PAYMENT_HEADER = ",".join(schemas.DELIVERED_PAYMENTS.names)
 
 _PAYMENT_FILES = {
@@ -77,7 +85,7 @@ _PAYMENT_FILES = {
             for amount in ("1.", ".5", "1.234", "1e3", "+1", " 1", "1" * 17, "١", "007.10")
         ),
     ],
-    "reordered.csv": ['﻿note,transaction_amount,"event_id"\r', '"x, y",2.5,e9\r', "1,e9\r"],
+    "reordered.csv": ['\ufeffnote,transaction_amount,"event_id"\r', '"x, y",2.5,e9\r', "1,e9\r"],
     "header_only.csv": [_PAYMENT_HEADER],
 }
 
@@ -94,7 +102,7 @@ _REPORT_FILES = {
         "2022-01-01T00:00:00Z,e1,x",
     ],
     "reordered.csv": [
-        "﻿event_id,reported_time\r",
+        "\ufeffevent_id,reported_time\r",
         *(f"e{number},2022-04-01T00:00:00Z\r" for number in range(0, 900, 7)),
     ],
 }
@@ -110,14 +118,14 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
 
 
 def write_awkward_tables(folder: Path, payments: int = 1500, seed: int = 7) -> str:
-    random_source = random.Random(seed)
-    rows = [_payment(random_source, number) for number in range(payments)]
-    random_source.shuffle(rows)
+    source = random.Random(seed)
+    rows = [_payment(source, number) for number in range(payments)]
+    source.shuffle(rows)
     return write_tables(
         folder,
         card_transactions=rows,
-        fraud_reports=_reports(random_source, rows),
-        payment_scores=[_score(random_source, n, random_source.choice(rows)) for n in range(payments)],
+        fraud_reports=_reports(source, rows),
+        payment_scores=[_score(source, n, source.choice(rows)) for n in range(payments)],
         transaction_file_lines=_lines(_PAYMENT_FILES),
         report_file_lines=_lines(_REPORT_FILES),
         **LOOKUPS,
@@ -145,7 +153,7 @@ def _payment(source: random.Random, number: int) -> tuple:
         merchant,
         mostly(source.choice(["5411", "742", "04", "4"]), *ODD_TEXTS),
         mostly(source.choice(["826", "826", "516", "36", "1", "2", "3"]), *ODD_TEXTS),
-        mostly(source.choice(["e14", "SW1A", "1E9", "KY11", "ZZ1", "90210"]), *ODD_TEXTS, share=0.3),
+        mostly(source.choice(_POSTCODES), *ODD_TEXTS, share=0.3),
         mostly(source.choice(["5", "81", "0"]), None, "", "05"),
         mostly(amount, None, Decimal(0), -amount, amount * 1000, Decimal("2.50")),
     )
@@ -156,7 +164,8 @@ def _reports(source: random.Random, payments: list[tuple]) -> list[tuple]:
     for _, paid, event, *_ in source.sample(payments, len(payments) // 12):
         midnight = (paid or _START).replace(hour=0, minute=0, second=0, microsecond=0)
         for _ in range(source.choice([1, 1, 2, 3])):
-            reports.append((midnight + timedelta(days=source.choice([-2, 0, 1, 1, 7, 30.5])), event))
+            delay = timedelta(days=source.choice([-2, 0, 1, 1, 7, 30.5]))
+            reports.append((midnight + delay, event))
     return reports
 
 
@@ -167,4 +176,4 @@ def _score(source: random.Random, number: int, payment: tuple) -> tuple:
 
 
 def _lines(files: dict[str, list[str]]) -> list[tuple]:
-    return [(name, 5 + 2 * n, text) for name, lines in files.items() for n, text in enumerate(lines)]
+    return [(name, 5 + 2 * n, text) for name in files for n, text in enumerate(files[name])]

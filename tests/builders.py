@@ -54,15 +54,13 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def failing_for(table: str, after_writing: bool = False) -> Callable:
-    """A stand-in for `CommitTable.commit` that loses its connection at the named table."""
+def failing_after(table: str) -> Callable:
+    """A stand-in for `CommitTable.commit` that loses its connection once `table` is written."""
     commit = CommitTable.commit
 
     def unreliable(self: CommitTable, *args: object, **options: object) -> None:
-        is_hit = self.path.endswith(f"/{table}")
-        if after_writing or not is_hit:
-            commit(self, *args, **options)
-        if is_hit:
+        commit(self, *args, **options)
+        if self.path.endswith(f"/{table}"):
             raise ConnectionError("made-up outage")
 
     return unreliable

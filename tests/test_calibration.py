@@ -1,4 +1,4 @@
-"""The calibration against Spark's own logistic regression, and on samples without a clean answer."""
+"""The calibration against Spark's logistic regression, and on samples without a clean answer."""
 
 import math
 from collections import defaultdict
@@ -31,7 +31,7 @@ def drawn(spark, coefficients, rows=3000):
     source = np.random.default_rng(0)
     scores = source.random(rows)
     labels = source.random(rows) < sigmoid(terms(scores) @ coefficients)
-    return small_table(spark, zip(scores.tolist(), labels.astype(int).tolist(), strict=True), SCHEMA)
+    return small_table(spark, zip(scores.tolist(), map(int, labels), strict=True), SCHEMA)
 
 
 def assert_at_maximum(fit, rows):
@@ -51,7 +51,8 @@ def assert_at_maximum(fit, rows):
 def test_fit_agrees_with_logistic_regression_and_drops_a_negative_term(spark, truth, kept):
     table = drawn(spark, np.array(truth))
     inputs = [[F.log("score"), -F.log1p(-F.col("score"))][term] for term in kept]
-    other = LogisticRegression(tol=1e-10).fit(table.withColumn("features", array_to_vector(F.array(inputs))))
+    examples = table.withColumn("features", array_to_vector(F.array(inputs)))
+    other = LogisticRegression(tol=1e-10).fit(examples)
     expected = np.array([0, 0, other.intercept])
     expected[kept] = other.coefficients.toArray()
     assert fit_calibration(table)[2:] == pytest.approx(expected, abs=1e-4)
@@ -76,18 +77,19 @@ def test_an_impossible_fit_says_why(spark, caplog, rows, complaint):
 def test_only_usable_scores_get_a_probability(spark):
     scores = [0.0, 0.25, 1.0, None, math.nan, -0.1, 1.1]
     table = small_table(spark, [(score, 0) for score in scores], SCHEMA)
-    found = [p for (p,) in table.select(Calibration(a=1.0, b=1.0, c=0.0).probability("score")).collect()]
+    identity = Calibration(a=1.0, b=1.0, c=0.0)
+    found = [p for (p,) in table.select(identity.probability("score")).collect()]
     assert found == pytest.approx([0, 0.25, 1, None, None, None, None])
 
 
-def test_the_saved_calibration_is_the_maximum_and_is_what_gets_applied(spark, awkward_dir, tmp_path):
+def test_the_saved_calibration_is_the_maximum_and_gets_applied(spark, awkward_dir, tmp_path):
     fit = jobs.beta_calibration_fit(spark, awkward_dir, str(tmp_path)).first()
     usable = run_sql(f"SELECT * FROM {SCORED} ORDER BY score_id", awkward_dir).to_pydict()
     assert_at_maximum(fit, list(zip(usable["score"], usable["label"], strict=True)))
 
     applied = jobs.beta_calibration_apply(spark, awkward_dir, saved=f"{tmp_path}/calibration")
     assert applied.count() == 1500
-    found = [row.fraud_probability for row in sorted(applied.dropna(subset="fraud_probability").collect())]
+    found = [p for *_, p in sorted(applied.collect()) if p is not None]
     assert found == pytest.approx(sigmoid(terms(usable["score"]) @ fit[2:]))
 
 

@@ -1,7 +1,6 @@
 import math
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import column
@@ -45,7 +44,8 @@ def test_metrics_of_a_typical_month(spark):
     table = metrics.metrics_by_threshold(scored(spark, *rows)).orderBy("threshold").collect()
 
     assert [row.threshold for row in table] == [step / 20 for step in range(21)]
-    assert [row.tp for row in table] == [65, 47, 45, 45, *[43] * 7, 42, 40, 39, 38, 37, 35, 34, 34, 30, 0]
+    caught = [65, 47, 45, 45, *[43] * 7, 42, 40, 39, 38, 37, 35, 34, 34, 30, 0]
+    assert [row.tp for row in table] == caught
     assert [row.fp for row in table] == [8911, 100, 45, 24, 13, 8, 6, 6, 6, 5, 4, 4, 3, 1, *[0] * 7]
     percentages = [100, 56, 56, 56, *[55] * 8, 54, 53, 53, 48, 47, 45, 45, 31, 0]
     assert [row.saved_money_pct for row in table] == percentages
@@ -68,7 +68,7 @@ def test_quotients_round_half_to_even(spark):
 
 
 def test_grid_steps_agree_with_comparing_doubles(spark):
-    scores = [math.nextafter(k / 1000, towards) for k in range(1001) for towards in (0, k / 1000, 1)]
+    scores = [math.nextafter(k / 1000, side) for k in range(1001) for side in (0, k / 1000, 1)]
     table = small_table(spark, [(score,) for score in scores], "score double")
     for score, step in table.select("score", grid_step("score", 1000)).collect():
         assert step / 1000 <= score < (step + 1) / 1000
@@ -94,7 +94,7 @@ def test_a_full_team_gets_a_warning_and_no_flags(spark, caplog):
 
 def test_expected_loss_prefers_a_costly_fraud_to_a_likely_one(spark):
     table = scored(spark, (0.9, 1, 1), (0.2, 1, 500), (0.5, 0, 10)).selectExpr(
-        "*", "bigint(score * 10) AS score_id", "TIMESTAMP '2022-01-15 00:00:00Z' AS transaction_time"
+        "*", "bigint(score * 10) AS score_id", "timestamp_seconds(0) AS transaction_time"
     )
     savings = queues.savings_by_ranking(table, cases=1)
     assert column(savings, "saved_amount", order="ranking") == [500, 1]

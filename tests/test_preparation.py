@@ -26,7 +26,8 @@ def assert_exact_split(rows):
 def assert_even_folds(rows):
     for label in {row.label for row in rows}:
         sizes = [sum(row.fold == fold for row in rows if row.label == label) for fold in range(3)]
-        assert max(sizes) - min(sizes) <= 1 and sum(sizes) == sum(row.label == label for row in rows)
+        assert max(sizes) - min(sizes) <= 1
+        assert sum(sizes) == sum(row.label == label for row in rows)
 
 
 @pytest.mark.parametrize(("rows", "frauds"), [(0, 0), (1, 0), (15, 2), (26, 13), (30_000, 211)])

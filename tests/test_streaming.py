@@ -2,11 +2,13 @@
 
 import random
 from decimal import Decimal
+from functools import partial
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import column, failing_for, payments, reports, utc
+from tests.builders import column, failing_after, payments, reports, utc
 from tillwatch.functions.times import MICROS_PER_DAY
 from tillwatch.session import small_table
 from tillwatch.sources.commit_table import CommitTable
@@ -21,8 +23,8 @@ from tillwatch.streaming.rolling import LiveRollingSpend, spend_on_arrival
 
 
 def in_batches(table, *last_ids, order="ingest_seq"):
-    bounds = zip([0, *last_ids], last_ids, strict=False)
-    return {f"upto-{last}": table.where(f"{order} > {done} AND {order} <= {last}") for done, last in bounds}
+    bounds = pairwise([0, *last_ids])
+    return {f"upto-{last}": table.where(table[order].between(n + 1, last)) for n, last in bounds}
 
 
 def at(spark, *times):
@@ -30,37 +32,37 @@ def at(spark, *times):
 
 
 @pytest.fixture
-def crash_and_resume(monkeypatch):
-    """Backfill once into an outage at one of the stream's tables, then again with a new stream."""
+def crash_and_resume(spark, tmp_path, monkeypatch):
+    """Backfill into an outage right `after` a table is written, then again with a new stream."""
 
-    def run(new_stream, table, after_writing, **feeds):
+    def run(stream_class, *arguments, after, **feeds):
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-            patched.setattr(CommitTable, "commit", failing_for(table, after_writing))
-            backfill(new_stream(), **feeds)
-        return backfill(new_stream(), **feeds)
+            patched.setattr(CommitTable, "commit", failing_after(after))
+            backfill(stream_class(spark, str(tmp_path), *arguments), **feeds)
+        return backfill(stream_class(spark, str(tmp_path), *arguments), **feeds)
 
     return run
 
 
-def test_profiles_count_a_batch_once_that_was_written_but_not_acknowledged(
-    spark, tmp_path, crash_and_resume
-):
+def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, crash_and_resume):
     feed = in_batches(payments(spark, *[{"transaction_amount": 0.1}] * 7), 3, 7)
-    result = crash_and_resume(lambda: AccountProfiles(spark, str(tmp_path)), "table", True, payments=feed)
-    assert result.select("payments", "total_amount", "std_amount").collect() == [(7, Decimal("0.70"), 0)]
+    result = crash_and_resume(AccountProfiles, after="table", payments=feed)
+    (profile,) = result.collect()
+    assert (profile.payments, profile.total_amount, profile.std_amount) == (7, Decimal("0.70"), 0)
 
 
-def test_cleaning_loses_no_row_to_a_crash_after_noting_it_as_seen(spark, tmp_path, crash_and_resume):
-    delivered = payments(spark, {}, {"transaction_amount": 0}, {"event_id": "e1"}, {"event_id": "e2"}, {})
+def test_cleaning_loses_no_row_to_a_crash_after_noting_it_as_seen(spark, crash_and_resume):
+    repeats = [{"event_id": "e1"}, {"event_id": "e2"}]
+    delivered = payments(spark, {}, {"transaction_amount": 0}, *repeats, {})
     areas = small_table(spark, [], POSTCODE_AREAS)
     feed = in_batches(delivered, 2, 5)
-    result = crash_and_resume(lambda: CleanPayments(spark, str(tmp_path), areas), "seen", True, payments=feed)
+    result = crash_and_resume(CleanPayments, areas, after="seen", payments=feed)
     assert column(result, "ingest_seq") == [1, 5]
 
 
-def test_a_late_payment_gets_its_span_and_revises_nothing(spark, tmp_path, crash_and_resume):
+def test_a_late_payment_gets_its_span_and_revises_nothing(spark, crash_and_resume):
     feed = in_batches(at(spark, "01 10:00", "20 10:00", "01 12:00", "20 11:00"), 2, 4)
-    result = crash_and_resume(lambda: LiveRollingSpend(spark, str(tmp_path)), "table", False, payments=feed)
+    result = crash_and_resume(LiveRollingSpend, after="history", payments=feed)
     assert column(result, "account_tx_count_1d") == [1, 1, 2, 2]
     assert column(result, "account_tx_count_30d") == [1, 2, 2, 4]
 
@@ -87,27 +89,27 @@ def test_late_payments_unite_and_extend_bursts(spark, tmp_path):
     untouched = ["02 02:00:00.000001", "02 02:30", "02 03:00"]
     delivered = at(spark, *two_bursts, *too_short, *untouched, "01 23:00", "01 19:00")
     stream = PaymentBursts(spark, str(tmp_path))
-    assert column(backfill(stream, payments=in_batches(delivered, 11)), "payments", "first_time") == [3, 3, 3]
-    assert column(backfill(stream, payments=in_batches(delivered, 11, 13)), "payments", "first_time") == [10, 3]
+    before = backfill(stream, payments=in_batches(delivered, 11))
+    assert column(before, "payments", "first_time") == [3, 3, 3]
+    after = backfill(stream, payments=in_batches(delivered, 11, 13))
+    assert column(after, "payments", "first_time") == [10, 3]
 
 
-def test_a_report_counts_once_whether_it_comes_before_or_after(spark, tmp_path, crash_and_resume):
+def test_a_report_counts_once_whether_it_comes_before_or_after(spark, crash_and_resume):
     paid = in_batches(payments(spark, {}, {}, {}, {}), 2, 4)
     reported = {
         "early": reports(spark, ("2022-01-01", "e3"), (None, "e2")),
         "late": reports(spark, ("2023-01-01", "e1"), ("2022-06-01", "e3")),
     }
-    result = crash_and_resume(
-        lambda: MerchantRisk(spark, str(tmp_path)), "table", True, payments=paid, reports=reported
-    )
+    result = crash_and_resume(MerchantRisk, after="table", payments=paid, reports=reported)
     assert result.collect() == [("m1", 2, 4, 0.5)]
 
 
-def test_monthly_alert_numbers_go_on_after_a_restart(spark, tmp_path, crash_and_resume):
+def test_monthly_alert_numbers_go_on_after_a_restart(spark, crash_and_resume):
     logged = [("x", 1, 0.04), ("x", 1, 0.05), ("y", 2, 0.9), ("x", 2, 0.9), ("z", 1, 1.0)]
     rows = [(n, e, utc(f"2022-0{month}-01"), None, s) for n, (e, month, s) in enumerate(logged, 1)]
     feed = in_batches(small_table(spark, rows, SCORES), 3, 5, order="score_id")
-    result = crash_and_resume(lambda: ReviewQueue(spark, str(tmp_path), cases=1), "table", True, scores=feed)
+    result = crash_and_resume(partial(ReviewQueue, cases=1), after="table", scores=feed)
     found = sorted(result.select("score_id", "alert_no", "status").collect())
     assert found == [(2, 1, "review"), (3, 1, "review"), (5, 2, "overflow")]
 

@@ -70,7 +70,9 @@ def next_month_outcomes(scored: DataFrame, steps: int = GRID_STEPS) -> DataFrame
     """What each month's alerts would have been with the threshold chosen on the month before."""
     month = utc_month_end("transaction_time").alias("month_end")
     histogram = materialize(
-        scored.groupBy(month, _step(steps)).agg(*tallies()).withColumnRenamed("scored_rows", "at_step")
+        scored.groupBy(month, _step(steps))
+        .agg(*tallies())
+        .withColumnRenamed("scored_rows", "at_step")
     )
     inherited = _lowest_thresholds(
         histogram, ["month_end"], {"scaled": scaled_capacity()}, steps

@@ -86,8 +86,8 @@ FROM {SCORED} WINDOW w AS (ORDER BY score DESC)
 
 RANKING_QUALITY_SQL = f"""
 SELECT count(*) AS scored_rows, count(*) FILTER (label = 1) AS frauds,
-    (sum(mean_rank * label) - frauds * (frauds + 1) / 2) / nullif(frauds * (scored_rows - frauds), 0)
-        AS roc_auc,
+    (sum(mean_rank * label) - frauds * (frauds + 1) / 2)
+        / nullif(frauds * (scored_rows - frauds), 0) AS roc_auc,
     avg(precision) FILTER (label = 1) AS average_precision
 FROM (
     SELECT label, (rank() OVER (ORDER BY score) + count(*) OVER (ORDER BY score)) / 2 AS mean_rank,

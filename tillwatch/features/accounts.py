@@ -37,7 +37,7 @@ GAP_COLUMNS = (
 
 def rolling_columns(spans: Sequence[int] = SPANS) -> list[str]:
     """The names of the count and mean amount columns of each span."""
-    return [f"account_{measure}_{days}d" for days in spans for measure in ("tx_count", "avg_amount")]
+    return [f"account_{name}_{days}d" for days in spans for name in ("tx_count", "avg_amount")]
 
 
 def dated_payments(payments: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def add_amount_stats(histories: OrderedGroups) -> OrderedGroups:
 
 
 def add_earlier_amount_stats(histories: OrderedGroups) -> OrderedGroups:
-    """Add the count, mean and spread of the earlier amounts, and how far above that mean this is."""
+    """Add the count, mean and spread of the earlier amounts, and this one's lead over that mean."""
     squares = total(_added_squares("_n")).before_this_row()
     moments = _add_amount_deviation(histories).running(_squares=squares)
     return moments.with_columns(

@@ -7,7 +7,7 @@ a key's days are bounded by the calendar, however many payments the key has.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import utc_date, utc_midnight
@@ -69,10 +69,13 @@ def recent_risk(labelled: DataFrame, spans: Sequence[int] = RECENT_SPANS) -> Dat
     return trading_dates.selectExpr("merchant_id", "date AS transaction_date", *columns)
 
 
-def add_merchant_risk(labelled: DataFrame, compounded: bool = False) -> DataFrame:
+def add_merchant_risk(
+    labelled: DataFrame, compounded: bool = False, recent: Column | None = None
+) -> DataFrame:
     """Add the merchant's known frauds, its payments up to this one, and their ratio.
 
-    `compounded` selects the legacy fraud count that `known_frauds_per_day` describes.
+    `compounded` selects the legacy fraud count that `known_frauds_per_day` describes. `recent`
+    limits the result to the end of each merchant's history; the rows before it are only counted.
     """
     if compounded:
         reports = (
@@ -82,8 +85,13 @@ def add_merchant_risk(labelled: DataFrame, compounded: bool = False) -> DataFram
         )
     else:
         reports = _reports_per_day(labelled, ["merchant_id"])
+    entries = _report_entries(reports, ["merchant_id"])
+    if recent is not None:
+        past = labelled.where(~recent).groupBy("merchant_id").agg(F.expr("count(*) AS _payments"))
+        labelled = labelled.where(recent)
+        entries = entries.unionByName(past, allowMissingColumns=True)
     return (
-        _add_history_counts(labelled, reports, ["merchant_id"])
+        _add_history_counts(labelled, entries, ["merchant_id"])
         .withColumn("merchant_risk_score", F.expr("_known / _position"))
         .withColumnsRenamed({"_known": KNOWN_FRAUDS, "_position": "merchant_transaction_count"})
     )
@@ -96,7 +104,8 @@ def category_risk(labelled: DataFrame, scores: Mapping[str, str] = CATEGORY_SCOR
     """
     keys = ["category", "value"]
     stacked = labelled.unpivot([*PAYMENT_ORDER, "reported_time"], list(scores), *keys)
-    counted = _add_history_counts(stacked, _reports_per_day(stacked, keys), keys)
+    entries = _report_entries(_reports_per_day(stacked, keys), keys)
+    counted = _add_history_counts(stacked, entries, keys)
     return counted.groupBy("ingest_seq").agg(
         *(
             F.expr(f"max(_known / _position) FILTER (WHERE category = '{column}') AS {score}")
@@ -131,20 +140,25 @@ def _add_compounded(activity: DataFrame) -> DataFrame:
     return activity.withColumn("compounded", F.when(counted, so_far))
 
 
-def _add_history_counts(payments: DataFrame, reports: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the frauds `_known` in each payment's group, and its `_position` there.
-
-    A day's reports enter the history as one row at the following midnight, where its null ids sort
-    it ahead of all payments. One ordered pass then does the work of an as-of join.
-    """
-    news = reports.select(
+def _report_entries(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A day's reports as one entry at the next midnight, which null ids sort ahead of payments."""
+    return reports.select(
         *keys,
         utc_midnight(F.date_add("reported_date", 1)).alias("transaction_time"),
-        F.col("reported_frauds").alias("_reported"),
+        F.expr("reported_frauds AS _frauds"),
+        F.expr("0L AS _payments"),
     )
-    timeline = payments.unionByName(news, allowMissingColumns=True)
+
+
+def _add_history_counts(payments: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the frauds `_known` in each payment's group, and its `_position` there.
+
+    The `entries`, which each stand for some `_frauds` or `_payments`, are sorted in among the
+    payments. One ordered pass then does the work of an as-of join.
+    """
+    timeline = payments.unionByName(entries, allowMissingColumns=True)
     counted = OrderedGroups.of(timeline, keys, PAYMENT_ORDER, sized_like=payments).running(
-        _known=total(F.expr("coalesce(_reported, 0)")),
-        _position=total(F.expr("int(_reported IS NULL)")),
+        _known=total(F.expr("coalesce(_frauds, 0)")),
+        _position=total(F.expr("coalesce(_payments, 1)")),
     )
-    return counted.rows().where("_reported IS NULL").drop("_reported")
+    return counted.rows().where("_payments IS NULL").drop("_frauds", "_payments")

@@ -29,9 +29,9 @@ def utc_midnight(date: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(date).cast("long") * SECONDS_PER_DAY)
 
 
-def month_name(date: Column | str) -> Column:
+def month_name(date: str) -> Column:
     """The month of `date` as yyyy-MM."""
-    return F.date_format(date, "yyyy-MM")
+    return F.substring_index(F.col(date).cast("string"), "-", 2)
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

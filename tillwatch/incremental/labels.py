@@ -30,13 +30,14 @@ class EarliestReports:
             .groupBy("event_id")
             .agg(F.min("reported_time").alias("reported_time"), F.count("*").alias("reports"))
         )
-        stored = self._table.matching(offered, ["event_id"]).withColumnRenamed("reported_time", "was")
+        stored = self._table.matching(offered, ["event_id"]).toDF("was", "event_id")
         outcome = (
             F.when(F.isnull("was"), "inserted")
             .when(F.expr("reported_time < was"), "updated")
             .otherwise(UNCHANGED)
         )
-        outcomes = materialize(offered.join(stored, "event_id", "left").withColumn("outcome", outcome))
+        compared = offered.join(stored, "event_id", "left")
+        outcomes = materialize(compared.withColumn("outcome", outcome))
         load = f"load-{len(self._table.labels()) + 1}"
         self._table.commit(load, outcomes.where(F.col("outcome") != UNCHANGED))
         return outcomes.select("event_id", "reports", "outcome")

@@ -4,7 +4,8 @@ from tillwatch.cleaning.sql import LABELLED_PAYMENTS
 from tillwatch.features.sql import ORDER
 
 _LINKED = f"""(
-    SELECT * FROM {LABELLED_PAYMENTS} WHERE account_number IS NOT NULL AND merchant_id IS NOT NULL)"""
+    SELECT * FROM {LABELLED_PAYMENTS}
+    WHERE account_number IS NOT NULL AND merchant_id IS NOT NULL)"""
 
 WATCH_LIST_SQL = f"""
 SELECT row_number() OVER (ORDER BY merchant_risk_score DESC, frauds DESC, merchant_id)::INT

@@ -8,7 +8,6 @@ import json
 import logging
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass, field
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -33,6 +32,8 @@ _MAX_SCANS = 80
 _FINAL_STEP = 1e-3
 # Long steps that gain less than this are running off towards a maximum at infinity.
 _NEGLIGIBLE_GAIN = 1e-9
+# The relative error to allow for in a likelihood summed over many rows.
+_ROUNDING = 1e-10
 
 
 class Calibration(NamedTuple):
@@ -94,11 +95,7 @@ def fit_calibrations(
     )
     sizes = tallies.groupBy("cohort").agg(F.sum("n"), F.sum("frauds")).collect()
     counts = {name: ClassCounts(rows, frauds) for name, rows, frauds in sizes}
-    ascents = {
-        name: _Ascent(base_logit=math.log(count.frauds / count.genuine))
-        for name, count in counts.items()
-        if count.smaller_class >= min_class_rows
-    }
+    ascents = {name: _Ascent(n) for name, n in counts.items() if n.smaller_class >= min_class_rows}
     for _ in range(_MAX_SCANS):
         trials = {name: ascent.trial for name, ascent in ascents.items() if not ascent.is_over}
         if not trials:
@@ -116,45 +113,58 @@ class _Measurement(NamedTuple):
     gradient: np.ndarray
     curvature: np.ndarray
 
+    def newton_step(self, free: list[int]) -> np.ndarray:
+        """The step in the `free` coefficients, which are scaled alike lest a tiny term be lost."""
+        curvature = self.curvature[np.ix_(free, free)]
+        scale = np.sqrt(np.maximum(curvature.diagonal(), 1e-100))
+        scaled = np.linalg.lstsq(curvature / np.outer(scale, scale), self.gradient[free] / scale)[0]
+        step = np.zeros(len(_TERMS))
+        step[free] = scaled / scale
+        return step
+
 
-@dataclass
 class _Ascent:
-    """One group's climb. A step that lowers the likelihood is taken back and tried shorter."""
+    """One group's climb. A step that lowers the likelihood is taken back and tried shorter.
 
-    base_logit: float
-    free: list[int] = field(default_factory=lambda: [0, 1, 2])
-    summit: tuple[float, ...] = ()
-    is_over: bool = False
+    It starts from a guess halfway between ignoring the scores and taking them at face value, unless
+    that guess turns out worse than ignoring them.
+    """
 
-    def __post_init__(self) -> None:
-        self._restart()
+    def __init__(self, counts: ClassCounts) -> None:
+        share = counts.frauds / counts.rows
+        self._base = np.array([0.0, 0.0, math.log(counts.frauds / counts.genuine)])
+        self._base_likelihood = counts.frauds * self._base[2] + counts.rows * math.log1p(-share)
+        self.summit: tuple[float, ...] = ()
+        self.is_over = False
+        self._start(free=[0, 1, 2])
 
     def advance(self, at_trial: _Measurement) -> None:
-        if not at_trial.likelihood >= self.best_likelihood * (1 + 1e-12):
-            self.trial = self.best + (self.trial - self.best) / 4
+        """Take in how `trial` fares, and choose the next one."""
+        if not at_trial.likelihood >= self._best_likelihood * (1 + _ROUNDING):
+            self.trial = self._base if self._best is None else (3 * self._best + self.trial) / 4
             return
-        self.best, self.best_likelihood = self.trial, at_trial.likelihood
-        step = np.zeros(len(_TERMS))
-        curvature = at_trial.curvature[np.ix_(self.free, self.free)]
-        step[self.free] = np.linalg.lstsq(curvature, at_trial.gradient[self.free], rcond=None)[0]
-        self.trial = self.best + step
-        if np.abs(step).max() < _FINAL_STEP:
+        self._best, self._best_likelihood = self.trial, at_trial.likelihood
+        step = at_trial.newton_step(self._free)
+        self.trial = self._best + step
+        length = np.abs(step).max()
+        is_flat = at_trial.gradient @ step < _NEGLIGIBLE_GAIN
+        if length < _FINAL_STEP or (is_flat and length < np.abs(self.trial).max() / _MAX_SCANS):
             self._arrive()
-        elif at_trial.gradient @ step < _NEGLIGIBLE_GAIN:
+        elif is_flat:
             self.is_over = True
 
+    def _start(self, free: list[int]) -> None:
+        self._free = free
+        self._best, self._best_likelihood = None, self._base_likelihood
+        self.trial = (self._base + [0 in free, 1 in free, 0]) / 2
+
     def _arrive(self) -> None:
         negative = [term for term in (0, 1) if self.trial[term] < 0]
-        if negative and len(self.free) == len(_TERMS):
-            self.free.remove(negative[0])
-            self._restart()
+        if negative and len(self._free) == len(_TERMS):
+            self._start(free=[term for term in self._free if term != negative[0]])
         else:
             self.summit, self.is_over = tuple(self.trial.tolist()), True
 
-    def _restart(self) -> None:
-        self.trial = self.best = np.array([0.0, 0.0, self.base_logit])
-        self.best_likelihood = -math.inf
-
 
 def _measure(tallies: DataFrame, trials: Mapping[str, np.ndarray]) -> dict[str, _Measurement]:
     """The log likelihood of each group's trial coefficients, with its first two derivatives."""

@@ -63,6 +63,8 @@ def to_indicator_columns(
     wanted = levels.where(F.col("category").isin(*columns)).orderBy("position")
     indicators = wanted.take(MAX_INDICATOR_COLUMNS + 1)
     if len(indicators) > MAX_INDICATOR_COLUMNS:
-        raise ValueError(f"More than {MAX_INDICATOR_COLUMNS} indicators; use add_positions instead.")
-    flags = {row.indicator: (or_missing(row.category) == row.level).cast("int") for row in indicators}
+        raise ValueError(f"Over {MAX_INDICATOR_COLUMNS} indicators; use add_positions instead.")
+    flags = {
+        row.indicator: (or_missing(row.category) == row.level).cast("int") for row in indicators
+    }
     return df.withColumns(flags).drop(*columns)

@@ -41,7 +41,9 @@ def spread_from_seeds(edges: DataFrame, seeds: DataFrame, steps: int, restart: f
     hubs = nodes.where(f"neighbours > {shard_size}").select("node", "neighbours")
     sharded = materialize(
         attach(edges, hubs, ["node"]).selectExpr(
-            "node", "neighbour", f"coalesce(pmod(xxhash64(neighbour), {last_shard} + 1), 0) AS shard"
+            "node",
+            "neighbour",
+            f"coalesce(pmod(xxhash64(neighbour), {last_shard} + 1), 0) AS shard",
         )
     )
 

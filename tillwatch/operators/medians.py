@@ -45,7 +45,10 @@ def group_medians(df: DataFrame, keys: Sequence[str], value: str, name: str) ->
             .agg(F.avg(value).cast("double").alias(name))
         )
 
-    return groups.each(lambda rows: rows.groupBy(*keys).agg(F.median(value).alias(name)), by_rank).rows()
+    def built_in(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.median(value).alias(name))
+
+    return groups.each(built_in, by_rank).rows()
 
 
 def running_median(groups: OrderedGroups, value: str, position: str, name: str) -> OrderedGroups:
@@ -144,7 +147,7 @@ def _earlier_middles(
     wanted = _wanted_bands(banded, _middle_ranks(sliced, keys, position), keys)
 
     # Nearly every slice wants the central band, so the join is salted.
-    salts = shuffle_partitions(sliced.sparkSession)
+    salts = min(groups.slices, shuffle_partitions(sliced.sparkSession))
     offered = banded.withColumn("_salt", F.pmod(F.hash(value, "_source"), F.lit(salts)))
     asked = materialize(wanted.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))")))
     band_key = [*keys, "_band", "_salt"]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import attach
-from tillwatch.session import shuffle_partitions
+from tillwatch.session import concurrent_tasks
 from tillwatch.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -88,13 +88,13 @@ class OrderedGroups:
         sized_like: DataFrame | None = None,
         costly: bool = False,
     ) -> OrderedGroups:
-        """Find the groups that exceed the row limit or their fair share of a shuffle.
+        """Find the groups that exceed the row limit or one core's share of all rows.
 
         Sizes are estimated from a sample of `df`, or of `sized_like`, a cheaper table with about
         the same keys. They only choose a group's route, and both routes give the same values.
         Parting the groups reads `df` three times, so a `costly` one is stored first.
         """
-        limit, tasks = max_group_rows(df.sparkSession), shuffle_partitions(df.sparkSession)
+        limit, tasks = max_group_rows(df.sparkSession), concurrent_tasks(df.sparkSession)
         smallest = limit * _WORTH_SLICING
         fraction = min(1.0, _SAMPLED_ROWS / smallest)
         sample = (df if sized_like is None else sized_like).select(*keys).sample(fraction, seed=0)
@@ -112,7 +112,7 @@ class OrderedGroups:
             tuple(order),
             ordinary=attach(rows, hot, keys, "left_anti", nulls_match=True),
             oversized=attach(rows, hot, keys, "left_semi", nulls_match=True),
-            slices=max(_SLICES_PER_TASK * tasks, math.ceil(hot_rows / limit)),
+            slices=_slices_for(df.sparkSession, hot_rows),
         )
 
     def running(self, **aggregates: Running) -> OrderedGroups:
@@ -169,8 +169,8 @@ def cut_into_slices(
 
 
 def running_over_table(df: DataFrame, order: Sequence[str], **aggregates: Running) -> DataFrame:
-    """Add running aggregates along one order of the whole table."""
-    sliced = cut_into_slices(df, order, _SLICES_PER_TASK * shuffle_partitions(df.sparkSession))
+    """Add running aggregates along one order of a whole table, which should be a stored one."""
+    sliced = cut_into_slices(df, order, _slices_for(df.sparkSession, df.count()))
     return running_across_slices(sliced, (), order, aggregates).drop(SLICE)
 
 
@@ -204,3 +204,7 @@ def _running_within(
             for name, spec in aggregates.items()
         }
     )
+
+
+def _slices_for(spark: SparkSession, rows: float) -> int:
+    return max(_SLICES_PER_TASK * concurrent_tasks(spark), math.ceil(rows / max_group_rows(spark)))

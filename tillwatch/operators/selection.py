@@ -51,7 +51,7 @@ def values_at_ranks(
     """
     strata = F.lit(0) if stratum is None else stratum
     values = df.select(strata.alias("stratum"), value.alias("value")).where("value IS NOT NULL")
-    summary = [F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high")]
+    summary = [F.expr(f) for f in ("count(*) AS size", "min(value) AS low", "max(value) AS high")]
     searches = {
         row.stratum: [_Search(rank=rank, **row.asDict()) for rank in ranks(row.size)]
         for row in values.groupBy("stratum").agg(*summary).collect()

@@ -24,6 +24,8 @@ ALL_REPORTS_SQL = " UNION ALL ".join(
         _long_form("monthly_fraud", MONTHLY_FRAUD_SQL, "month_end::TEXT", "month_end"),
         _long_form("monthly_averages", AVERAGE_MONTH_SQL, "'all'", None),
         _long_form("calibration_curve", CALIBRATION_CURVE_SQL, "bin::TEXT", "bin"),
-        _long_form("threshold_metrics", THRESHOLD_METRICS_SQL, "printf('%.2f', threshold)", "threshold"),
+        _long_form(
+            "threshold_metrics", THRESHOLD_METRICS_SQL, "printf('%.2f', threshold)", "threshold"
+        ),
     ]
 )

@@ -82,9 +82,9 @@ def drift_by_month(labelled: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS)
         .groupBy(*cohort, "value")
         .count()
     )
-    this_and_next = "stack(2, month_end, count, 0L, last_day(add_months(month_end, 1)), 0L, count)"
+    both_months = "stack(2, month_end, count, 0L, last_day(add_months(month_end, 1)), 0L, count)"
     paired = materialize(
-        counts.selectExpr("feature", "label", "value", f"{this_and_next} AS (month_end, now, prior)")
+        counts.selectExpr("feature", "label", "value", f"{both_months} AS (month_end, now, prior)")
         .groupBy(*cohort, "value")
         .agg(F.sum("now").alias("now"), F.sum("prior").alias("prior"))
     )

@@ -39,7 +39,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def concurrent_tasks(spark: SparkSession) -> int:
+    """The number of those tasks that run at the same time."""
+    return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A table of a few rows. Sent through Arrow, it has a known size and needs no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -48,11 +48,12 @@ def import_csv_files(
     industries: str,
     countries: str,
     postcode_areas: str,
+    extra_columns: str | None = None,
 ) -> None:
     """Make a data folder from five well-formed CSV inputs, each a file or a folder of files.
 
     Payments are taken to have arrived in the order of their files and lines, and keep any further
-    columns as text. Time zones come from the IANA database.
+    columns: as text, or as `extra_columns` declares them in DDL. Time zones come from IANA.
     """
     tables = Inputs(spark, data_dir)
     place = {
@@ -60,7 +61,10 @@ def import_csv_files(
         "_block": F.input_file_block_start(),
         "_line": F.monotonically_increasing_id(),
     }
-    delivered = read_csv(spark, payments, schemas.DELIVERED_PAYMENTS, multi_line=False)
+    declared = schemas.DELIVERED_PAYMENTS
+    if extra_columns:
+        declared = schemas.extended(declared, extra_columns)
+    delivered = read_csv(spark, payments, declared, multi_line=False)
     numbered = sorted_with_index(delivered.withColumns(place), list(place), "ingest_seq")
     publish_table(numbered.drop(*place), tables.path("card_transactions"))
     reported = read_csv(spark, reports, schemas.REPORTS, multi_line=False)

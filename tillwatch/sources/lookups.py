@@ -42,7 +42,7 @@ def load_lookups(spark: SparkSession, csv_paths: Mapping[str, str], data_dir: st
             .groupBy(F.col(code).alias("code"))
             .agg(F.expr(f"string(min({meaning or 'NULL'})) AS meaning"), F.expr("count(*) copies"))
         )
-        columns = [f"{'code' if column == code else 'meaning'} AS {column}" for column in schema.names]
+        columns = [f"{'code' if field == code else 'meaning'} AS {field}" for field in schema.names]
         publish_table(codes.selectExpr(*columns), f"{data_dir}/{name}.parquet")
         listings.append(codes.select(F.lit(name).alias("lookup_name"), "*"))
     return reduce(DataFrame.union, listings)

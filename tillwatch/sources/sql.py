@@ -3,6 +3,7 @@
 from tillwatch.sources.schemas import DELIVERED_PAYMENTS
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^",][^,]*|)'
+_TIME = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(Z|[+-]\d\d:\d\d)"
 
 
 def split_lines(table: str) -> str:
@@ -29,9 +30,7 @@ def field(name: str) -> str:
 
 def instant(text: str) -> str:
     """The instant that `text` spells out in the accepted way, else null."""
-    return rf"""
-    CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(Z|[+-]\d\d:\d\d)')
-    THEN try_cast({text} AS TIMESTAMPTZ) END"""
+    return f"IF(regexp_full_match({text}, '{_TIME}'), try_cast({text} AS TIMESTAMPTZ), NULL)"
 
 
 PARSED_PAYMENT_LINES_SQL = rf"""
@@ -57,7 +56,7 @@ LEFT JOIN (
 """
 
 INDEXED_PAYMENTS_SQL = """
-SELECT row_number() OVER (ORDER BY transaction_time NULLS LAST, event_id NULLS FIRST, ingest_seq) - 1
+SELECT row_number() OVER (ORDER BY transaction_time, event_id NULLS FIRST, ingest_seq) - 1
     AS row_index, *
 FROM card_transactions
 """

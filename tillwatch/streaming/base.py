@@ -63,7 +63,7 @@ class MergingStream(Stream):
         self.table = CommitTable(spark, f"{folder}/table", self.schema, self.key)
 
     def merge(self, label: str, batch: DataFrame) -> None:
-        """Commit the batch to `table`. Any other table must be written first, and by `label` too."""
+        """Commit the batch to `table`. Any other table must be written first, under `label` too."""
         self.table.commit(label, batch)
 
     def read(self) -> DataFrame:

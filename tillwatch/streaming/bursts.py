@@ -54,9 +54,9 @@ class PaymentBursts(MergingStream):
         around_new = _each_hour(new, margin=MIN_PAYMENTS - 1).select(*_HOUR)
         hours = around_new.union(_each_hour(absorbed).select(*_HOUR))
         days = on_days_of(add_day(hours, F.expr("timestamp_seconds(3600 * hour)")))
-        old = self._cells.before(label).matching(hours, _HOUR, days)
+        old = materialize(self._cells.before(label).matching(hours, _HOUR, days))
 
-        cells = new.selectExpr("*", "true AS is_new").union(materialize(old).selectExpr("*", "false"))
+        cells = old.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true"))
         rebuilt = _runs(cells).where(f"is_new AND payments >= {MIN_PAYMENTS}")
         self.table.commit(label, rebuilt, removed=absorbed)
 
@@ -82,7 +82,8 @@ def _cells(payments: DataFrame) -> DataFrame:
 def _each_hour(extents: DataFrame, margin: int = 0) -> DataFrame:
     """A copy of each row for every `hour` it spans, and `margin` more on either side."""
     first, last = _hour_of("first_time"), _hour_of("last_time")
-    return extents.withColumn("hour", F.expr(f"explode(sequence({first} - {margin}, {last} + {margin}))"))
+    hours = F.expr(f"sequence({first} - {margin}, {last} + {margin})")
+    return extents.withColumn("hour", F.explode(hours))
 
 
 def _touched(bursts: DataFrame, new: DataFrame) -> DataFrame:

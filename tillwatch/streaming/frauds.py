@@ -12,6 +12,8 @@ from tillwatch.streaming.base import AppendingStream, MergingStream
 # The join state of one event_id is spread this many ways. Checkpoints depend on the number.
 _SALTS = 32
 
+_COUNTS = (KNOWN_FRAUDS, "merchant_transaction_count")
+
 
 class ConfirmedFrauds(AppendingStream):
     """One row per payment and distinct report of it, with the hours between the two."""
@@ -50,17 +52,18 @@ class MerchantRisk(MergingStream):
     def transform(self, payments: DataFrame, reports: DataFrame) -> DataFrame:
         payments = payments.where("merchant_id IS NOT NULL")
         reported = reports.dropna(subset=REPORTS.names).select("event_id").dropDuplicates()
-        frauds = _match(payments, reported).selectExpr("merchant_id", "1L AS frauds", "0L AS paid")
-        return frauds.union(payments.selectExpr("merchant_id", "0L", "1L"))
+        frauds = _match(payments, reported).selectExpr("merchant_id", "1L", "0L")
+        volume = payments.selectExpr("merchant_id", "0L", "1L")
+        return frauds.union(volume).toDF("merchant_id", *_COUNTS)
 
     def merge(self, label: str, batch: DataFrame) -> None:
         def summed(counts: DataFrame) -> DataFrame:
-            return counts.groupBy("merchant_id").agg(*(F.sum(n).alias(n) for n in ("frauds", "paid")))
+            return counts.groupBy("merchant_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
         increments = materialize(summed(batch))
         stored = self.table.matching(increments, self.key).drop("merchant_risk_score")
-        totals = summed(stored.toDF(*increments.columns).union(increments))
-        self.table.commit(label, totals.selectExpr("*", "frauds / paid").toDF(*self.table.schema.names))
+        totals = summed(stored.unionByName(increments))
+        self.table.commit(label, totals.withColumn("merchant_risk_score", F.try_divide(*_COUNTS)))
 
 
 def _match(payments: DataFrame, reports: DataFrame) -> DataFrame:

@@ -18,8 +18,9 @@ class Inbox:
     schema: StructType
 
     def stream(self) -> DataFrame:
-        """The inbox as a stream. A micro-batch takes all that has come, so deliveries stay whole."""
-        return self.spark.readStream.schema(self.schema).parquet(self.folder, recursiveFileLookup=True)
+        """The inbox as a stream. A batch takes all that has come, so deliveries stay whole."""
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.parquet(self.folder, recursiveFileLookup=True)
 
     def deliver(self, label: str, rows: DataFrame) -> None:
         """Make all files of a delivery appear at once, unless it is there already."""

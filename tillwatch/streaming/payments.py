@@ -38,7 +38,7 @@ class CleanPayments(MergingStream):
 
 
 class DailyVolume(MergingStream):
-    """Payments and amounts per UTC day and industry. A late payment counts on the day it was paid."""
+    """Payments and amounts per UTC day and industry. A late one counts on the day it was paid."""
 
     schema = """
         transaction_date date, mcc_industry string, payments bigint, total_amount decimal(28,2),

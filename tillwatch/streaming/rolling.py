@@ -81,7 +81,7 @@ def spend_on_arrival(
 
 
 def _count_late(arrivals: DataFrame) -> DataFrame:
-    """Add `is_late`, for a payment older than one that came before it, and the `late` ones so far."""
+    """Add `is_late`, for a payment older than one that came before it, and the `late` so far."""
     counted = (
         OrderedGroups.of(arrivals, ["account_number"], ["ingest_seq"])
         .running(latest=maximum("micros"))

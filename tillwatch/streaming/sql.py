@@ -1,4 +1,4 @@
-"""What the streams hold in the end, in plain DuckDB SQL over the input tables, with times in UTC."""
+"""What the streams hold in the end, in plain DuckDB SQL over the input tables, with UTC times."""
 
 from tillwatch.cleaning.sql import LABELLED_PAYMENTS
 from tillwatch.features.sql import DATED_PAYMENTS, PRICED_PAYMENTS, span_aggregates
