@@ -1,6 +1,7 @@
 """A Spark session with the settings the jobs run best under."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session, with `settings` laid over the recommended ones.
@@ -34,9 +37,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tillwatch").config(map=merged).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on a single machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def concurrent_tasks(spark: SparkSession) -> int:
@@ -44,6 +52,21 @@ def concurrent_tasks(spark: SparkSession) -> int:
     return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def sized_for_streaming(spark: SparkSession) -> Iterator[None]:
+    """Give streams started in the block no more partitions than a local session has cores.
+
+    Nothing coalesces a stream's partitions, and each writes its own state files in every batch. A
+    cluster keeps its setting, since it may yet grow.
+    """
+    configured = shuffle_partitions(spark)
+    spark.conf.set(_SHUFFLE_PARTITIONS, concurrent_tasks(spark) if is_local(spark) else configured)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

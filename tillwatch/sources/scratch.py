@@ -12,6 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.session import is_local
 from tillwatch.sources.filesystem import resolve
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
@@ -23,7 +24,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if root is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="tillwatch-")
     if in_use is None:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillwatch.session import sized_for_streaming
 from tillwatch.sources.commit_table import CommitTable
 from tillwatch.sources.scratch import scratch_scope
 
@@ -27,8 +28,9 @@ class Stream(ABC):
     def start(self, *sources: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or go on at an interval such as '1 minute'."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._writer(self.transform(*sources))
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+        writer = self._writer(self.transform(*sources)).trigger(**trigger)
+        with sized_for_streaming(self.spark):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     @abstractmethod
     def transform(self, *sources: DataFrame) -> DataFrame:
