@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
+from tillwatch.operators.joins import MAX_BROADCAST_SETTING
 from tillwatch.operators.ordered import MAX_GROUP_ROWS_SETTING
 from tillwatch.session import build_session
 
@@ -72,4 +73,5 @@ def tiny_tasks(configure: Callable[[str, object], None]) -> None:
 @pytest.fixture
 def no_broadcast(configure: Callable[[str, object], None]) -> None:
     """Treat every lookup as too large to broadcast."""
+    configure(MAX_BROADCAST_SETTING, -1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

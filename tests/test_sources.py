@@ -160,18 +160,21 @@ class TestCommitTable:
         opened().commit("two", rows((None, "C"), (1, "A")), removed=rows((1, None), (2, None)))
         opened().commit("one", rows((9, "again")))
         assert set(opened().read().collect()) == {(1, "A"), (None, "C")}
-        assert opened().before("two").read().count() == 3
 
         asked = rows((None, "x"), (2, "y"))
         assert opened().matching(asked, ["id"]).collect() == [(None, "C")]
+        assert opened().matching(asked, ["id"], before="two").count() == 2
         assert opened().lacking(asked, ["id"]).collect() == [(2, "y")]
 
     def test_an_unfinished_commit_does_not_count(self, opened, rows, tmp_path):
+        opened().commit("zero", rows())
+        reader = opened()
+        assert reader.labels() == ["zero"]
         opened().commit("one", rows((1, "lost")))
         next(tmp_path.glob("*-one/_SUCCESS")).unlink()
-        assert not opened().has("one")
+        assert not reader.has("one")
         opened().commit("one", rows((2, "kept")))
-        assert opened().read().collect() == [(2, "kept")]
+        assert reader.read().collect() == opened().read().collect() == [(2, "kept")]
 
     def test_compaction_keeps_rows_and_labels(self, opened, rows):
         table = opened()

@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from tillwatch.sources.scratch import materialize
 
+MAX_BROADCAST_SETTING = "spark.tillwatch.maxBroadcastBytes"
+
+_DEFAULT_MAX_BROADCAST_BYTES = 16 * 2**20
+
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the files behind `df` put it within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether the size of `df`, as Spark derives it from the files behind it, is within the limit.
+
+    That figure assumes that no filter or aggregate removes a row, so it errs on the safe side.
+    """
+    limit = df.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES))
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= int(limit)
 
 
 def attach(

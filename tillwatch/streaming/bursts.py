@@ -54,7 +54,7 @@ class PaymentBursts(MergingStream):
         around_new = _each_hour(new, margin=MIN_PAYMENTS - 1).select(*_HOUR)
         hours = around_new.union(_each_hour(absorbed).select(*_HOUR))
         days = on_days_of(add_day(hours, F.expr("timestamp_seconds(3600 * hour)")))
-        old = materialize(self._cells.before(label).matching(hours, _HOUR, days))
+        old = materialize(self._cells.matching(hours, _HOUR, days, before=label))
 
         cells = old.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true"))
         rebuilt = _runs(cells).where(f"is_new AND payments >= {MIN_PAYMENTS}")

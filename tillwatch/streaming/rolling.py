@@ -47,9 +47,8 @@ class LiveRollingSpend(MergingStream):
     def merge(self, label: str, batch: DataFrame) -> None:
         self._history.commit(label, batch.sortWithinPartitions(DAY))
         arrivals = self._history.rows_of(label)
-        earlier = self._history.before(label).matching(
-            arrivals, ["account_number"], on_days_of(arrivals, days_back=max(SPANS))
-        )
+        days = on_days_of(arrivals, days_back=max(SPANS))
+        earlier = self._history.matching(arrivals, ["account_number"], days, before=label)
         self.table.commit(label, spend_on_arrival(arrivals, earlier))
 
 
@@ -59,8 +58,8 @@ def spend_on_arrival(
     """The rolling features of `arrivals`, each over itself and what arrived before it.
 
     A span is bounded in time and in arrival, and a window knows only one order. So payments meet in
-    groups where everything that gives arrived before everything that asks. Within a group, time
-    alone decides, and a payment's totals are the sum of its answers.
+    groups, as rows that give or ask, such that a giver paid before an asker also arrived before it.
+    Within a group, time alone then decides, and a payment's totals are the sum of its answers.
     """
     meetings = _meetings(_count_late(arrivals.select(*_PAYMENT)), earlier).withColumns(
         {"_payments": F.expr("int(gives)"), "_spent": F.expr("IF(gives, amount, 0)")}
@@ -95,7 +94,7 @@ def _count_late(arrivals: DataFrame) -> DataFrame:
 def _meetings(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
     """Groups, named by `level` and `block`, in which each payment meets every earlier one once.
 
-    Earlier batches and punctual payments give to all, for whatever is newer came after them. Late
+    Earlier batches and punctual payments give to all, as nothing newer arrived before them. Late
     payments give in blocks of 1, 2, 4, ... as in a Fenwick tree: a payment with k late ones so far
     asks one block for each bit set in k. An account without late payments costs nothing extra.
     """
