@@ -93,6 +93,22 @@ def test_heavy_keys_are_found_among_more_ids_than_the_sketch_holds(spark):
     assert found == pytest.approx({"heavy": 600, "hub": 100_000}, abs=300)
 
 
+def test_sketches_keep_their_bounds_on_groups_far_larger_than_themselves(spark):
+    rows = 400_000
+    table = spark.range(0, rows, 1, 4).selectExpr(
+        "'one' AS mcc_industry",
+        "0 AS label",
+        "timestamp_seconds(id * 20) AS transaction_time",
+        "CAST((id + 1) * 0.01 AS DECIMAL(18, 2)) AS transaction_amount",
+        "string(id % 150000) AS account_number",
+        "string(NULL) AS merchant_id",
+    )
+    ranks = [float(amount) * 100 / rows for amount in estimates.amount_quantiles(table).first()[3:]]
+    assert ranks == pytest.approx([0.5, 0.9, 0.99], abs=0.002)
+    overall = estimates.active_keys(table).where("period = 'all'").first()
+    assert (overall.accounts, overall.merchants) == (pytest.approx(150_000, rel=0.05), 0)
+
+
 def test_capacity_cutoffs_are_real_scores_near_their_position(spark, data_dir):
     exact = sql_rows(
         f"""SELECT month_end, list(score ORDER BY score) FROM {SCORED}

@@ -56,8 +56,8 @@ def account_histories(payments: DataFrame, sized_like: DataFrame | None = None)
     If `payments` is costly to compute, pass a stored table of the same payments as `sized_like`.
     """
     timed = payments.withColumn("_micros", F.unix_micros("transaction_time"))
-    order = ["_micros", "event_id", "ingest_seq"]
-    return OrderedGroups.of(timed, ["account_number"], order, sized_like, sized_like is not None)
+    keys, order = ["account_number"], ["_micros", "event_id", "ingest_seq"]
+    return OrderedGroups.of(timed, keys, order, sized_like, costly=sized_like is not None)
 
 
 def history_rows(histories: OrderedGroups) -> DataFrame:

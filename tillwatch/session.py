@@ -18,6 +18,7 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Micro-batches and iterations repeat their plans, whose compiled code should stay cached.
     "spark.sql.codegen.cache.maxEntries": "2000",

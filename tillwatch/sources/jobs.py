@@ -49,11 +49,13 @@ def import_csv_files(
     countries: str,
     postcode_areas: str,
     extra_columns: str | None = None,
+    multi_line: bool = False,
 ) -> None:
     """Make a data folder from five well-formed CSV inputs, each a file or a folder of files.
 
     Payments are taken to have arrived in the order of their files and lines, and keep any further
     columns: as text, or as `extra_columns` declares them in DDL. Time zones come from IANA.
+    Set `multi_line` if values hold line breaks; large files can then no longer be split.
     """
     tables = Inputs(spark, data_dir)
     place = {
@@ -64,10 +66,10 @@ def import_csv_files(
     declared = schemas.DELIVERED_PAYMENTS
     if extra_columns:
         declared = schemas.extended(declared, extra_columns)
-    delivered = read_csv(spark, payments, declared, multi_line=False)
+    delivered = read_csv(spark, payments, declared, multi_line)
     numbered = sorted_with_index(delivered.withColumns(place), list(place), "ingest_seq")
     publish_table(numbered.drop(*place), tables.path("card_transactions"))
-    reported = read_csv(spark, reports, schemas.REPORTS, multi_line=False)
+    reported = read_csv(spark, reports, schemas.REPORTS, multi_line)
     publish_table(reported, tables.path("fraud_reports"))
     publish_table(standard_zones(spark), tables.path("country_zones"))
     lookups = {
