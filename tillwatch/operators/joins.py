@@ -15,7 +15,7 @@ _DEFAULT_MAX_BROADCAST_BYTES = 16 * 2**20
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the size of `df`, as Spark derives it from the files behind it, is within the limit.
 
-    That figure assumes that no filter or aggregate removes a row, so it errs on the safe side.
+    That figure assumes that filters and aggregates remove no rows.
     """
     limit = df.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES))
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= int(limit)

@@ -129,7 +129,7 @@ def _median_across(
         .unionByName(middles, allowMissingColumns=True)
         .withColumn("_place", F.row_number().over(Window.partitionBy(*slice_key).orderBy(*order)))
     )
-    medians = _median_within(seeded, slice_key, order, value, "_place", name, copies="_copies")
+    medians = _median_within(seeded, slice_key, ["_place"], value, "_place", name, copies="_copies")
     return medians.where("_own").drop("_copies", "_own", "_place")
 
 

@@ -51,10 +51,12 @@ class Running:
 
 
 def total(value: Column | str) -> Running:
+    """The sum so far; null until there is a value."""
     return Running(value, F.sum, lambda a, b: F.coalesce(F.col(a) + F.col(b), a, b))
 
 
 def position() -> Running:
+    """The row's number in its group, from 1. Unlike `row_number`, it can pass 2^31."""
     return total(F.lit(1))
 
 
