@@ -14,12 +14,13 @@ pytest.register_assert_rewrite("tests.comparison")
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A small session in a zone far from UTC, so that a result that depends on the zone shows."""
     return build_session(
         {
             "spark.master": "local[3]",
             "spark.sql.shuffle.partitions": "3",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",

@@ -3,17 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import attach
+from tillwatch.operators.joins import attach, attach_fixed
 
 
 def add_industry(payments: DataFrame, industries: DataFrame) -> DataFrame:
     """Add `mcc_industry`; null for an unlisted category code."""
-    return attach(payments, industries, ["mcc"])
+    return attach_fixed(payments, industries, ["mcc"])
 
 
 def add_country(payments: DataFrame, countries: DataFrame) -> DataFrame:
     """Add `alpha_two`; null for an unlisted country code."""
-    return attach(payments, countries, ["merchant_country"])
+    return attach_fixed(payments, countries, ["merchant_country"])
 
 
 def first_reports(reports: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.codes import ENTRY_MODES, is_valid_id, postcode_area
-from tillwatch.operators.joins import attach
+from tillwatch.operators.joins import attach, attach_fixed
 from tillwatch.operators.ranking import first_per_group
 from tillwatch.sources.schemas import PAYMENT_KEY
 
@@ -48,7 +48,7 @@ def clean_rows(payments: DataFrame, checked_ids: Sequence[str] = ID_COLUMNS) ->
 def add_postcode_validity(df: DataFrame, areas: DataFrame, postcode: str, name: str) -> DataFrame:
     """Add column `name`: whether the area of the upper-case `postcode` is listed in `areas`."""
     listed = areas.selectExpr("uk_postcode_area AS _area", f"true AS {name}").distinct()
-    matched = attach(df.withColumn("_area", postcode_area(postcode)), listed, ["_area"])
+    matched = attach_fixed(df.withColumn("_area", postcode_area(postcode)), listed, ["_area"])
     return matched.fillna({name: False}).drop("_area")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from tillwatch.functions.times import utc_wall_time
-from tillwatch.operators.joins import attach
+from tillwatch.operators.joins import attach_fixed
 
 LOCAL_TIME = "localized_transaction_time"
 
@@ -59,7 +59,7 @@ def add_local_time(payments: DataFrame, zones: DataFrame, zone: str = "zone_name
     """Add the `zone` of each payment's `alpha_two`, UTC if it has none, and the wall time there."""
     known = main_zones(zones).withColumnRenamed("zone_name", zone)
     local = F.convert_timezone(F.lit("UTC"), F.col(zone), utc_wall_time("transaction_time"))
-    zoned = attach(payments, known, ["alpha_two"]).fillna({zone: "UTC"})
+    zoned = attach_fixed(payments, known, ["alpha_two"]).fillna({zone: "UTC"})
     return zoned.withColumn(LOCAL_TIME, local)
 
 

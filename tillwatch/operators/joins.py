@@ -1,5 +1,6 @@
 """Joining a lookup onto a fact table whose keys may be badly skewed."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,15 +11,15 @@ from tillwatch.sources.scratch import materialize
 MAX_BROADCAST_SETTING = "spark.tillwatch.maxBroadcastBytes"
 
 _DEFAULT_MAX_BROADCAST_BYTES = 16 * 2**20
+_EXPLODING_STEP = re.compile(r"^[\s:+-]*Generate ", re.MULTILINE)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the size of `df`, as Spark derives it from the files behind it, is within the limit.
-
-    That figure assumes that filters and aggregates remove no rows.
-    """
-    limit = df.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES))
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= int(limit)
+def attach_fixed(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a code list that does not grow with the data, by broadcast if its size allows."""
+    limit = facts.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES))
+    if _is_within(lookup, int(limit)):
+        return _join(facts, F.broadcast(lookup), keys, "left", nulls_match=False)
+    return attach(facts, lookup, keys)
 
 
 def attach(
@@ -30,22 +31,32 @@ def attach(
 ) -> DataFrame:
     """Join `lookup`, which has at most a few rows per key, onto `facts`, whose columns go first.
 
-    The lookup is broadcast only if its size allows. Otherwise it is stored first. That shows its
-    true size, which may allow a broadcast after all. It also makes both sides of the shuffle join
-    plain shuffles, the only shape in which adaptive execution splits a hot key over many tasks;
-    it leaves a join alone that is fed straight from an aggregate.
+    The lookup may grow with the data, so Spark picks the strategy. Unless it is plainly small it is
+    stored first. That shows its true size. It also makes both sides of a shuffle join plain
+    shuffles, the only shape in which adaptive execution splits a hot key over many tasks; it
+    leaves a join alone that is fed straight from an aggregate.
     """
-    small = fits_broadcast(lookup)
-    if not small and not _is_stored(lookup):
+    threshold = facts.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if not _is_stored(lookup) and not _is_within(lookup, threshold):
         lookup = materialize(lookup)
-        small = fits_broadcast(lookup)
+    return _join(facts, lookup, keys, how, nulls_match)
+
+
+def _join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
+) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
-    lookup = lookup.withColumnsRenamed(renamed)
     equals = "<=>" if nulls_match else "="
     condition = " AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items())
-    joined = facts.join(F.broadcast(lookup) if small else lookup, F.expr(condition), how)
+    joined = facts.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how)
     return joined.drop(*renamed.values())
 
 
+def _is_within(df: DataFrame, limit: int) -> bool:
+    """Whether Spark's size estimate, which overlooks exploded rows, holds and is within `limit`."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= limit and not _EXPLODING_STEP.search(plan.toString())
+
+
 def _is_stored(df: DataFrame) -> bool:
     return df._jdf.queryExecution().optimizedPlan().children().isEmpty()

@@ -1,7 +1,7 @@
 """A Spark session with the settings the jobs run best under."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -54,18 +54,24 @@ def concurrent_tasks(spark: SparkSession) -> int:
 
 
 @contextmanager
-def sized_for_streaming(spark: SparkSession) -> Iterator[None]:
+def setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
+    """Change one of Spark's session settings for the length of the block."""
+    configured = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, configured)
+
+
+def sized_for_streaming(spark: SparkSession) -> AbstractContextManager[None]:
     """Give streams started in the block no more partitions than a local session has cores.
 
     Nothing coalesces a stream's partitions, and each writes its own state files in every batch. A
     cluster keeps its setting, since it may yet grow.
     """
-    configured = shuffle_partitions(spark)
-    spark.conf.set(_SHUFFLE_PARTITIONS, concurrent_tasks(spark) if is_local(spark) else configured)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+    partitions = concurrent_tasks(spark) if is_local(spark) else shuffle_partitions(spark)
+    return setting(spark, _SHUFFLE_PARTITIONS, partitions)
 
 
 def small_table(

@@ -6,7 +6,7 @@ made here, under names drawn at random, are ever removed.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -19,7 +19,10 @@ _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a local session may leave it unset. It gets a temporary folder that is removed on exit.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None) or in_use
@@ -27,6 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="tillwatch-")
+        filesystem, location = resolve(spark, root)
+        filesystem.deleteOnExit(location)
     if in_use is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -43,12 +48,23 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch folders made inside the block, so that a long stream leaves none behind."""
-    made: list[str] = []
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the scratch folders made inside the block.
+
+    Yields a function that exempts a result: the folders it reads pass to the enclosing scope.
+    """
+    enclosing, made = _made_in_scope.get([]), []
+
+    def keep(result: DataFrame) -> DataFrame:
+        read = {name for file in result.inputFiles() for name in file.split("/")[:-1]}
+        for folder in [folder for folder in made if folder.rpartition("/")[2] in read]:
+            made.remove(folder)
+            enclosing.append(folder)
+        return result
+
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made_in_scope.reset(token)
         for folder in made:
@@ -57,13 +73,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             filesystem.cancelDeleteOnExit(location)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `df` once, now, and return it as a stored table without its lineage.
 
     Unlike a checkpoint, the table can be read column by column and has a known size.
     """
     path = f"{scratch_folder(df.sparkSession)}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
