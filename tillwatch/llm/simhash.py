@@ -125,26 +125,29 @@ def _shards(nodes: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
     """Sets of at most `shard_size` fingerprints, each `members` that agree on the bits of `mask`.
 
     A near pair has half its shared bytes in one half of the fingerprint, which gives the first
-    masks. A crowded shard deals its free bits into d + 1 parts, on one of which a near pair agrees,
-    and is replaced by a shard for each. That ends at the latest when few free bits are left.
+    masks. A crowded shard deals the bits that vary in it into d + 1 parts, on one of which a near
+    pair agrees, and is replaced by shards for each. That ends at the latest when few bits vary.
     """
-    half = _BYTES // 2
+    half, shared = _BYTES // 2, math.ceil((_BYTES - max_distance) / 2)
     masks = [
         sum(0xFF << 8 * position for position in positions)
         for start in (0, half)
-        for positions in combinations(range(start, start + half), math.ceil(half - max_distance / 2))
+        for positions in combinations(range(start, start + half), shared)
     ]
     signed = np.array(masks, np.uint64).view(np.int64)
     postings, settled = _post(nodes, F.lit(signed)), []
     while True:
-        sizes = postings.groupBy(*_SHARD).count().where(F.col("count") > shard_size)
-        crowded = store(sizes.select(*_SHARD, _finer_masks(max_distance + 1).alias("finer")))
+        shards = postings.groupBy(*_SHARD).agg(
+            F.count("*").alias("size"), F.expr("bit_or(node) ^ bit_and(node) AS varying")
+        )
+        finer = _finer_masks(max_distance + 1).alias("finer")
+        crowded = store(shards.where(F.col("size") > shard_size).select(*_SHARD, finer))
         if crowded.isEmpty():
             break
         settled.append(postings.join(crowded, _SHARD, "left_anti"))
-        postings = store(_post(postings.join(crowded, _SHARD), F.col("finer")))
+        postings = store(_post(postings.join(crowded, _SHARD), F.col("finer")).distinct())
     shards = reduce(DataFrame.unionByName, settled, postings).groupBy(*_SHARD)
-    return shards.agg(F.collect_set("node").alias("members")).where("size(members) > 1")
+    return shards.agg(F.collect_list("node").alias("members")).where("size(members) > 1")
 
 
 def _post(nodes: DataFrame, masks: Column) -> DataFrame:
@@ -153,9 +156,9 @@ def _post(nodes: DataFrame, masks: Column) -> DataFrame:
 
 
 def _finer_masks(parts: int) -> Column:
-    free = "filter(sequence(0, 63), bit -> getbit(mask, bit) = 0)"
-    dealt = f"filter({free}, (bit, place) -> place % {parts} = part)"
-    widened = f"aggregate({dealt}, mask, (bits, bit) -> bits | shiftleft(1L, bit))"
+    varying = "filter(sequence(0, 63), bit -> getbit(varying, bit) = 1)"
+    dealt = f"filter({varying}, (bit, place) -> place % {parts} = part)"
+    widened = f"aggregate({dealt}, ~varying, (bits, bit) -> bits | shiftleft(1L, bit))"
     return F.expr(f"transform(sequence(0, {parts - 1}), part -> {widened})")
 
 
