@@ -9,6 +9,7 @@ backwards, are the encoding. No merge is ever applied, and the work is linear in
 Encoding needs no shuffle. The vocabulary is broadcast; its size does not depend on the corpus.
 """
 
+import re
 import sys
 from array import array
 from collections.abc import Callable
@@ -17,12 +18,11 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from tillwatch.llm.rows import whole_text
 from tillwatch.llm.tasks import column_function, share
-from tillwatch.llm.vocabularies import SPLIT_PATTERN, MergeVocabulary
+from tillwatch.llm.vocabularies import MergeVocabulary, split_pieces
 
 # Bounds on what a worker remembers. They affect speed only.
 _CACHED_PIECES = 500_000
@@ -68,9 +68,8 @@ class Encoder:
 
     def __init__(self, vocabulary: MergeVocabulary):
         self._special_ids = vocabulary.special_ids
-        self._pieces = regex.compile(SPLIT_PATTERN)
         longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
-        self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._lengths = [len(token) for token in vocabulary.tokens]
         self._pair_ranks = {parts: rank for rank, (parts, _) in enumerate(vocabulary.merges)}
 
@@ -95,7 +94,7 @@ class Encoder:
             if place % 2:
                 packed.append(array("i", [self._special_ids[part]]))
             else:
-                packed += map(self._known.__getitem__, self._pieces.findall(part))
+                packed += map(self._known.__getitem__, split_pieces(part))
         return np.frombuffer(b"".join(packed), np.int32)
 
     def encode_piece(self, piece: bytes) -> array:
