@@ -47,13 +47,15 @@ def thresholds_for_capacities(
     return _lowest_thresholds(histogram, [], capacities, steps).drop("lowest_step")
 
 
-def flag_alerts(scored: DataFrame, capacity: Column | None = None) -> DataFrame:
+def flag_alerts(
+    scored: DataFrame, capacity: Column | None = None, steps: int = GRID_STEPS
+) -> DataFrame:
     """Add the `threshold` that fits `capacity`, by default the scaled one, and `predicted_class`.
 
     Both are null, and a warning says why, if threshold 0.5 already fills the capacity.
     """
     capacity = scaled_capacity() if capacity is None else capacity
-    choice = thresholds_for_capacities(scored, {"chosen": capacity}).first()
+    choice = thresholds_for_capacities(scored, {"chosen": capacity}, steps).first()
     if choice.over_capacity:
         logger.warning(
             "Threshold 0.5 already fills the review capacity of %d among %d scored payments, "

@@ -15,6 +15,8 @@ from tillwatch.operators.selection import values_at_ranks
 SPLIT_SEED = 2
 FOLDS = 3
 
+_RARE_LABEL_ONE_IN = 20
+
 
 def add_split(
     labelled: DataFrame, seed: int = SPLIT_SEED, test_one_in: int = 13, validation_one_in: int = 5
@@ -48,6 +50,24 @@ def add_folds(labelled: DataFrame, folds: int = FOLDS, seed: int = SPLIT_SEED) -
     return _add_parts(labelled, "fold", range(folds), ends, seed)
 
 
+def bounded_sample(labelled: DataFrame, max_rows: int, seed: int = SPLIT_SEED) -> DataFrame:
+    """All rows if there are at most `max_rows`, and otherwise that many, drawn per label.
+
+    The labels keep their shares, except that the rarer one may fill a twentieth of the sample.
+    """
+    total = labelled.count()
+    if total <= max_rows:
+        return labelled
+
+    def ends(rows: int) -> list[int]:
+        rarer = min(rows, total - rows)
+        quota = min(rarer, max(rarer * max_rows // total, _one_in(_RARE_LABEL_ONE_IN, max_rows)))
+        return [quota if rows == rarer else max_rows - quota]
+
+    drawn = _add_parts(labelled, "_sampled", [True, False], ends, seed)
+    return drawn.where("_sampled").drop("_sampled")
+
+
 def _one_in(parts: int, rows: int) -> int:
     return (rows + parts - 1) // parts
 

@@ -1,12 +1,14 @@
 """A Spark session with the settings the jobs run best under."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from pyspark.util import inheritable_thread_target
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -27,6 +29,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_CONCURRENT_JOBS = 8
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -53,6 +56,14 @@ def concurrent_tasks(spark: SparkSession) -> int:
     return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
+def concurrently(spark: SparkSession, job: Callable, arguments: Iterable) -> list:
+    """`job` of each argument, several at a time, for jobs too small to fill the cluster alone."""
+    # Each thread gets its own copy of the job properties, in which Spark notes the running query.
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), each) for each in arguments]
+        return [finished.result() for finished in running]
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
     """Change one of Spark's session settings for the length of the block."""

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +74,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             filesystem.cancelDeleteOnExit(location)
 
 
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a job, which takes the session first, leave only the scratch that its result reads."""
+
+    @wraps(job)
+    def tidy_job(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        with scratch_scope(spark) as keep:
+            return keep(job(spark, *arguments, **options))
+
+    return tidy_job
+
+
 def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `df` once, now, and return it as a stored table without its lineage.
 
