@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from tests.awkward import ODD_TEXTS
 from tests.builders import column
+from tillwatch.features.jobs import feature_table
 from tillwatch.session import small_table
 from tillwatch.sources import jobs, schemas
 from tillwatch.sources.commit_table import CommitTable
@@ -145,6 +146,13 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_frees_only_its_own(sp
     assert not Path(inside.removeprefix("file:")).exists()
 
 
+def test_building_features_leaves_only_the_published_output(spark, sample_dir, tmp_path):
+    scratch = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+    published = feature_table(spark, sample_dir, str(tmp_path))
+    assert set(scratch.iterdir()) == before and published.count() > 0
+
+
 class TestCommitTable:
     @pytest.fixture
     def opened(self, spark, tmp_path):
@@ -182,9 +190,32 @@ class TestCommitTable:
         table.commit("two", rows((1, "A")))
         table.compact()
         assert sorted(opened().read().collect()) == [(1, "A"), (2, "b")]
-        assert all("snapshot" in file for file in opened().read().inputFiles())
+        assert all("merged" in file for file in opened().read().inputFiles())
         assert opened().labels() == ["one", "two"]
 
+    def test_a_removal_outlasts_a_merge_of_the_recent_folders_only(self, opened, rows):
+        table = opened()
+        for number in range(3):
+            table.commit(f"old-{number}", rows((number, "old")))
+        table.compact()
+        table.commit("removal", rows(), removed=rows((0, None)))
+        table.commit("change", rows((1, "new")))
+        table.compact()
+        assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+        assert sorted(opened().read().collect()) == [(1, "new"), (2, "old")]
+
+    def test_a_long_history_is_read_from_few_folders(self, spark, rows, tmp_path):
+        table = CommitTable(spark, str(tmp_path), PAIRS, partition_by="id")
+        history = [(number // 10, f"{number:02}") for number in range(62)]
+        for row in history:
+            table.commit(f"batch-{row[1]}", rows(row))
+        files = [Path(file.split(f"{tmp_path.name}/")[1]) for file in table.read().inputFiles()]
+        assert len({file.parts[0] for file in files}) == 4
+        assert all("id=" in file.parts[1] for file in files if "merged" in file.parts[0])
+        assert sorted(table.read().collect()) == history
+        earlier = table.matching(rows((5, None)), ["id"], before="batch-59")
+        assert sorted(earlier.collect()) == history[50:59]
+
     def test_a_label_cannot_leave_the_table(self, opened, rows):
         with pytest.raises(ValueError, match="cannot name a delivery"):
             opened().commit("../elsewhere", rows())

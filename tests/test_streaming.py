@@ -4,6 +4,7 @@ import random
 from decimal import Decimal
 from functools import partial
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -105,11 +106,12 @@ def test_a_report_counts_once_whether_it_comes_before_or_after(spark, crash_and_
     assert result.collect() == [("m1", 2, 4, 0.5)]
 
 
-def test_monthly_alert_numbers_go_on_after_a_restart(spark, crash_and_resume):
+@pytest.mark.parametrize("after", ["counters", "table"])
+def test_monthly_alert_numbers_go_on_after_a_restart(spark, crash_and_resume, after):
     logged = [("x", 1, 0.04), ("x", 1, 0.05), ("y", 2, 0.9), ("x", 2, 0.9), ("z", 1, 1.0)]
     rows = [(n, e, utc(f"2022-0{month}-01"), None, s) for n, (e, month, s) in enumerate(logged, 1)]
     feed = in_batches(small_table(spark, rows, SCORES), 3, 5, order="score_id")
-    result = crash_and_resume(partial(ReviewQueue, cases=1), after="table", scores=feed)
+    result = crash_and_resume(partial(ReviewQueue, cases=1), after=after, scores=feed)
     found = sorted(result.select("score_id", "alert_no", "status").collect())
     assert found == [(2, 1, "review"), (3, 1, "review"), (5, 2, "overflow")]
 
@@ -121,7 +123,8 @@ def test_a_backfilled_stream_goes_on_with_live_deliveries(spark, tmp_path):
     query = stream.start(inbox.stream(), every="100 milliseconds")
     try:
         inbox.deliver("today", payments(spark, {"ingest_seq": 3}))
-        query.processAllAvailable()
+        inbox.archive_processed(query)
     finally:
         query.stop()
     assert stream.read().first().payments == 3
+    assert [entry.name for entry in Path(inbox.folder).iterdir()] == ["_archive"]

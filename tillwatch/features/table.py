@@ -16,7 +16,7 @@ from tillwatch.functions.times import utc_date, utc_wall_time
 from tillwatch.operators.ordered import OrderedGroups
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.outputs import publish_csv, publish_table
-from tillwatch.sources.schemas import PAYMENT_ORDER
+from tillwatch.sources.schemas import PAYMENT_ORDER, quoted
 from tillwatch.sources.scratch import materialize
 
 FEATURE_TABLE = "features"
@@ -52,7 +52,7 @@ def add_features(
     The rows are shuffled once by merchant and once by account. The widest steps come last, so that
     neither shuffle carries their columns.
     """
-    labelled = materialize(_pack_undeclared(labelled))
+    labelled = materialize(pack_undeclared(labelled))
     with_risk = add_merchant_risk(labelled, rules.compounded_fraud_count)
     histories = add_account_features(accounts.account_histories(with_risk, sized_like=labelled))
     return finish_features(accounts.history_rows(histories), lookups, rules)
@@ -103,8 +103,8 @@ def publish_features(features: DataFrame, out_dir: str) -> DataFrame:
     return stored
 
 
-def _pack_undeclared(payments: DataFrame) -> DataFrame:
+def pack_undeclared(payments: DataFrame) -> DataFrame:
     """Move undeclared columns into one struct, where no step can trip over their names."""
     declared = [name for name in payments.columns if name in FEATURES.names]
-    quoted = [f"`{name.replace('`', '``')}`" for name in payments.columns if name not in declared]
-    return payments.select(*declared, F.struct(*quoted).alias(_UNDECLARED)) if quoted else payments
+    others = [quoted(name) for name in payments.columns if name not in declared]
+    return payments.select(*declared, F.struct(*others).alias(_UNDECLARED)) if others else payments

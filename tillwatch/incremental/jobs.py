@@ -1,13 +1,18 @@
 """Jobs that load a data folder into the stored tables, one delivery after another.
 
-Run again with the same `out_dir`, each goes on where it stopped. Later deliveries go straight to
-the `merge` methods of the stored tables.
+Run again with the same `out_dir`, each goes on where it stopped, and refuses input that has changed.
+Later deliveries go straight to the `merge` methods of the stored tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.incremental.deliveries import DELIVERIES, payment_deliveries, report_deliveries
+from tillwatch.incremental.deliveries import (
+    DELIVERIES,
+    claim_for_backfill,
+    payment_deliveries,
+    report_deliveries,
+)
 from tillwatch.incremental.feature_store import FeatureStore
 from tillwatch.incremental.labels import UNCHANGED, EarliestReports, LabelledPayments
 from tillwatch.incremental.payments import MergedPayments
@@ -41,8 +46,10 @@ def merge_transaction_batches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Merge the payments into a table of first copies that marks conflicting repeats."""
-    table = MergedPayments(spark, f"{output_folder(spark, out_dir)}/merged_payments")
-    for label, rows in payment_deliveries(Inputs(spark, data_dir).payments(), deliveries).items():
+    folder = f"{output_folder(spark, out_dir)}/merged_payments"
+    payments, table = Inputs(spark, data_dir).payments(), MergedPayments(spark, folder)
+    claim_for_backfill(folder, payments=payments)
+    for label, rows in payment_deliveries(payments, deliveries).items():
         table.merge(label, rows)
     return table.read()
 
@@ -51,8 +58,9 @@ def merge_late_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Store the purchases unlabelled, then update their labels and weights as reports come in."""
-    inputs = Inputs(spark, data_dir)
-    table = LabelledPayments(spark, f"{output_folder(spark, out_dir)}/labelled_payments")
+    inputs, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/labelled_payments"
+    claim_for_backfill(folder, payments=inputs.payments(), reports=inputs.reports())
+    table = LabelledPayments(spark, folder)
     table.add_payments("history", inputs.payments().where("transaction_amount > 0"))
     for label, rows in report_deliveries(inputs.reports(), deliveries).items():
         table.merge_reports(label, rows)
@@ -68,8 +76,9 @@ def refresh_feature_table(
 
     The first delivery has the reports made up to its latest payment, and the second all others.
     """
-    inputs = Inputs(spark, data_dir)
-    payments, reports = inputs.payments(), inputs.reports()
+    inputs, folder = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/feature_store"
+    payments, reports = inputs.payments_with_extras(), inputs.reports()
+    claim_for_backfill(folder, payments=payments, reports=reports)
 
     def first_of_newest(rows: int) -> list[int]:
         return [rows - (rows - 1) // _NEWEST_ONE_IN]
@@ -79,7 +88,7 @@ def refresh_feature_table(
     paid_until = payments.where(is_earlier).agg(F.unix_micros(F.max("transaction_time"))).first()[0]
     was_known = (F.unix_micros("reported_time") <= F.lit(paid_until)).eqNullSafe(True)
 
-    store = FeatureStore(inputs, f"{output_folder(spark, out_dir)}/feature_store")
+    store = FeatureStore(inputs, folder, payments.schema)
     store.merge(1, payments.where(is_earlier), reports.where(was_known))
     store.merge(2, payments.where(~is_earlier), reports.where(~was_known))
     return store.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.cleaning.enrichment import first_reports, label
+from tillwatch.cleaning.enrichment import add_labels, first_reports, label
 from tillwatch.features.table import sample_weight
 from tillwatch.operators.joins import attach
 from tillwatch.sources.commit_table import CommitTable
@@ -52,17 +52,19 @@ class LabelledPayments:
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = extended(PAYMENTS, "reported_time timestamp, label int, sample_weight bigint")
         self._table = CommitTable(spark, path, schema, ["ingest_seq"])
+        self._reports = CommitTable(spark, f"{path}/reports", REPORTS)
 
     def add_payments(self, delivery: str, payments: DataFrame) -> None:
-        """Store payments as genuine until a report says otherwise."""
-        unreported = payments.withColumn("reported_time", F.lit(None).cast("timestamp"))
-        self._table.commit(f"payments-{delivery}", _relabel(unreported))
+        """Store payments as genuine, unless a report has come ahead of them."""
+        known = self._reports.matching(payments, ["event_id"])
+        self._table.commit(f"payments-{delivery}", _relabel(add_labels(payments, known)))
 
     def merge_reports(self, delivery: str, reports: DataFrame) -> None:
         """Rewrite only the payments for which `reports` holds a first or an earlier report."""
         if self._table.has(f"reports-{delivery}"):
             return
-        news = first_reports(reports).withColumnRenamed("reported_time", "offered")
+        self._reports.commit(delivery, first_reports(reports))
+        news = self._reports.rows_of(delivery).withColumnRenamed("reported_time", "offered")
         improved = (
             attach(self._table.matching(news, ["event_id"]), news, ["event_id"])
             .where("reported_time IS NULL OR offered < reported_time")

@@ -34,5 +34,6 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new name that is not in use yet."""
     filesystem, origin = resolve(spark, source)
     _, destination = resolve(spark, target)
+    filesystem.mkdirs(destination.getParent())
     if filesystem.exists(destination) or not filesystem.rename(origin, destination):
         raise OSError(f"Could not rename {source} to {target}.")

@@ -33,9 +33,10 @@ def export_and_reload_payments(
 ) -> DataFrame:
     """Export the payments as indexed CSV files in time order, and return what they read back as."""
     order = [F.asc_nulls_last("transaction_time"), "event_id", "ingest_seq"]
-    indexed = sorted_with_index(Inputs(spark, data_dir).payments(), order, "row_index")
+    payments = Inputs(spark, data_dir).payments_with_extras()
+    indexed = sorted_with_index(payments, order, "row_index")
     folder = publish_csv(indexed, f"{output_folder(spark, out_dir)}/payments_csv")
-    schema = StructType([StructField("row_index", LongType()), *schemas.PAYMENTS])
+    schema = StructType([StructField("row_index", LongType()), *payments.schema])
     return read_csv(spark, folder, schema)
 
 

@@ -67,6 +67,11 @@ ZONES = (
 POSTCODE_AREAS = StructType().add("uk_postcode_area", StringType())
 
 
+def quoted(name: str) -> str:
+    """A reference to the column `name`, whatever characters that holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def extended(schema: StructType, columns: str) -> StructType:
     """`schema` followed by further `columns` in DDL."""
     return StructType([*schema, *StructType.fromDDL(columns)])

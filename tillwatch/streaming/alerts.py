@@ -8,21 +8,27 @@ from tillwatch.evaluation.metrics import ALERT_THRESHOLD
 from tillwatch.functions.times import utc_month_end
 from tillwatch.operators.joins import attach
 from tillwatch.operators.ordered import OrderedGroups, position
-from tillwatch.operators.ranking import first_per_group
+from tillwatch.sources.commit_table import CommitTable
+from tillwatch.sources.scratch import materialize
 from tillwatch.streaming.base import MergingStream
 
+_MONTH = ["month_end"]
+_COUNTER_SCHEMA = "month_end date, used bigint, last_score_id bigint"
+
 
 class ReviewQueue(MergingStream):
     """One alert per payment, from a stream of scores in order of `score_id`.
 
     Alerts are numbered within the month of payment. The first `cases` are for 'review' and the
-    rest 'overflow'. No alert is ever revised.
+    rest 'overflow'. No alert is ever revised, or even read again: each payment's first high score
+    is kept as streaming state, and each month's count in a table of one row per month.
     """
 
     schema = """
         score_id bigint, event_id string, score double, month_end date, alert_no bigint,
         status string
     """
+    output_mode = "update"
 
     def __init__(
         self,
@@ -34,19 +40,36 @@ class ReviewQueue(MergingStream):
         super().__init__(spark, folder)
         self._threshold = threshold
         self._cases = cases
+        self._counters = CommitTable(spark, f"{folder}/counters", _COUNTER_SCHEMA, _MONTH)
 
     def transform(self, scores: DataFrame) -> DataFrame:
         month = utc_month_end("transaction_time").alias("month_end")
-        high = scores.where(F.col("score").between(self._threshold, 1.0))
-        return high.select("score_id", "event_id", "score", month).dropna()
+        return (
+            scores.where(F.col("score").between(self._threshold, 1.0))
+            .select("score_id", "event_id", "score", month)
+            .dropna()
+            .groupBy("event_id")
+            .agg(F.min(F.struct("score_id", "score", "month_end")).alias("first"))
+            .select("event_id", "first.*")
+        )
 
     def merge(self, label: str, batch: DataFrame) -> None:
-        fresh = first_per_group(self.table.lacking(batch, ["event_id"]), ["event_id"], ["score_id"])
-        months = OrderedGroups.of(fresh, ["month_end"], ["score_id"], sized_like=batch, costly=True)
-        used = self.table.read().groupBy("month_end").agg(F.count("*").alias("used"))
+        firsts = materialize(batch)
+        counters = materialize(self._counters.matching(firsts, _MONTH, before=label))
+        fresh = (
+            attach(firsts, counters, _MONTH)
+            .where("last_score_id IS NULL OR score_id > last_score_id")
+            .fillna({"used": 0})
+        )
+        counted = fresh.groupBy(*_MONTH).agg(
+            F.expr("max(used) + count(*) AS used"), F.max("score_id").alias("last_score_id")
+        )
+        self._counters.commit(label, counted)
         alerts = (
-            attach(months.running(place=position()).rows(), used, ["month_end"])
-            .withColumn("alert_no", F.expr("coalesce(used, 0) + place"))
+            OrderedGroups.of(fresh, _MONTH, ["score_id"], sized_like=firsts)
+            .running(place=position())
+            .rows()
+            .withColumn("alert_no", F.expr("used + place"))
             .withColumn("status", F.expr(f"IF(alert_no <= {self._cases}, 'review', 'overflow')"))
         )
         self.table.commit(label, alerts)

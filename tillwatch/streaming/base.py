@@ -19,7 +19,7 @@ from tillwatch.sources.scratch import scratch_scope
 class Stream(ABC):
     """A streaming query and its result. Started again on the same folder, it resumes."""
 
-    schema: ClassVar[StructType | str]
+    schema: StructType | str
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -58,11 +58,12 @@ class MergingStream(Stream):
     """A stream that commits each micro-batch to a table, under the number of the batch."""
 
     key: ClassVar[tuple[str, ...]] = ()
+    partition_by: ClassVar[str | None] = None
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = CommitTable(spark, f"{folder}/table", self.schema, self.key)
+        self.table = CommitTable(spark, f"{folder}/table", self.schema, self.key, self.partition_by)
 
     def merge(self, label: str, batch: DataFrame) -> None:
         """Commit the batch to `table`. Any other table must be written first, under `label` too."""

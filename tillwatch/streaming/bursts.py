@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.features.accounts import dated_payments
 from tillwatch.functions.money import total_amount
 from tillwatch.functions.times import MICROS_PER_HOUR
-from tillwatch.incremental.days import DAY, add_day, on_days_of
+from tillwatch.incremental.days import DAY, add_day, day_ranges, on_days_of
 from tillwatch.operators.joins import attach
 from tillwatch.sources.commit_table import CommitTable
 from tillwatch.sources.scratch import materialize
@@ -29,15 +29,16 @@ class PaymentBursts(MergingStream):
     window over its payments is not. A late payment can extend a run or unite two.
     """
 
-    schema = """
+    schema = f"""
         account_number string, first_time timestamp, last_time timestamp, payments bigint,
-        merchants bigint, total_amount decimal(28,2)
+        merchants bigint, total_amount decimal(28,2), {DAY} int
     """
     key = ("account_number", "first_time")
+    partition_by = DAY
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._cells = CommitTable(spark, f"{folder}/cells", _CELL_SCHEMA)
+        self._cells = CommitTable(spark, f"{folder}/cells", _CELL_SCHEMA, partition_by=DAY)
 
     def transform(self, payments: DataFrame) -> DataFrame:
         return dated_payments(payments).select(
@@ -48,7 +49,8 @@ class PaymentBursts(MergingStream):
         """Rebuild the runs that the batch's payments belong to, and no others."""
         self._cells.commit(label, add_day(_cells(batch), "first_time").sortWithinPartitions(DAY))
         new = self._cells.rows_of(label)
-        absorbed = materialize(_touched(self.table.matching(new, ["account_number"]), new))
+        nearby = self.table.matching(new, ["account_number"], _near_days_of(new))
+        absorbed = materialize(_touched(nearby, new))
 
         # A run that was too short to be stored reaches one hour further out with each payment.
         around_new = _each_hour(new, margin=MIN_PAYMENTS - 1).select(*_HOUR)
@@ -58,7 +60,19 @@ class PaymentBursts(MergingStream):
 
         cells = old.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true"))
         rebuilt = _runs(cells).where(f"is_new AND payments >= {MIN_PAYMENTS}")
-        self.table.commit(label, rebuilt, removed=absorbed)
+        self.table.commit(label, add_day(rebuilt, "last_time"), removed=absorbed)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop(DAY)
+
+
+def _near_days_of(new: DataFrame) -> Column:
+    """Holds for removals, and for bursts, stored under their last day, within a day of `new`."""
+    overlaps = [
+        f"{DAY} >= {low - 1} AND first_time < timestamp_seconds({(high + 2) * 24 * 3600})"
+        for low, high in day_ranges(new)
+    ]
+    return F.expr(" OR ".join([f"{DAY} IS NULL", *overlaps]))
 
 
 def _hour_of(time: str) -> str:

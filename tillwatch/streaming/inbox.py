@@ -5,11 +5,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillwatch.sources.filesystem import is_complete, mark_complete, rename
+from tillwatch.sources.filesystem import is_complete, list_names, mark_complete, rename
 from tillwatch.streaming.base import Stream
 
+# Spark does not list folders whose names begin with an underscore.
+_ARCHIVE = "_archive"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -23,14 +27,28 @@ class Inbox:
         return reader.parquet(self.folder, recursiveFileLookup=True)
 
     def deliver(self, label: str, rows: DataFrame) -> None:
-        """Make all files of a delivery appear at once, unless it is there already."""
-        target = f"{self.folder}/{label}"
-        if not is_complete(self.spark, target):
+        """Make all files of a delivery appear at once, unless it was delivered before."""
+        target, archived = f"{self.folder}/{label}", f"{self.folder}/{_ARCHIVE}/{label}"
+        if not is_complete(self.spark, target) and not is_complete(self.spark, archived):
             hidden = f"{self.folder}/_writing-{uuid.uuid4().hex}"
             rows.write.parquet(hidden)
             mark_complete(self.spark, hidden)
             rename(self.spark, hidden, target)
 
+    def archive_processed(self, query: StreamingQuery) -> None:
+        """Let the running `query` finish what has come, and take that out of later listings."""
+        if not query.isActive:
+            raise ValueError("Only a running stream can tell which deliveries it has processed.")
+        labels = list_names(self.spark, self.folder, "[!_]*")
+        query.processAllAvailable()
+        for label in labels if query.isActive else ():
+            self.archive(label)
+
+    def archive(self, label: str) -> None:
+        """Keep a processed delivery in a subfolder that the stream does not list."""
+        if is_complete(self.spark, f"{self.folder}/{label}"):
+            rename(self.spark, f"{self.folder}/{label}", f"{self.folder}/{_ARCHIVE}/{label}")
+
 
 def backfill(stream: Stream, **feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Run `stream` over labelled deliveries, one feed per source, and return its result.
@@ -39,10 +57,12 @@ def backfill(stream: Stream, **feeds: Mapping[str, DataFrame]) -> DataFrame:
     go on with live deliveries to the same inboxes, `<stream folder>/inbox/<feed name>`.
     """
     for arrivals in zip(*(feed.items() for feed in feeds.values()), strict=True):
-        sources = []
+        delivered = []
         for name, (label, rows) in zip(feeds, arrivals, strict=True):
             inbox = Inbox(stream.spark, f"{stream.folder}/inbox/{name}", rows.schema)
             inbox.deliver(label, rows)
-            sources.append(inbox.stream())
-        stream.start(*sources).awaitTermination()
+            delivered.append((inbox, label))
+        stream.start(*(inbox.stream() for inbox, _ in delivered)).awaitTermination()
+        for inbox, label in delivered:
+            inbox.archive(label)
     return stream.read()

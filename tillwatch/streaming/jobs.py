@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.features.table import build_features
-from tillwatch.incremental.deliveries import cut_by_arrival, payment_deliveries, report_deliveries
+from tillwatch.incremental.deliveries import (
+    claim_for_backfill,
+    cut_by_arrival,
+    payment_deliveries,
+    report_deliveries,
+)
 from tillwatch.modeling.experiments import latest_months
-from tillwatch.modeling.settings import QUICK, TrainingConfig
+from tillwatch.modeling.settings import STANDARD, TrainingConfig
 from tillwatch.modeling.splits import add_holdout
 from tillwatch.modeling.training import fit_calibrated
 from tillwatch.sources.inputs import Inputs
@@ -29,9 +34,10 @@ def stream_clean_transactions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Clean payments as they arrive, dropping repeats across batches."""
-    inputs = Inputs(spark, data_dir)
-    stream = CleanPayments(spark, _folder(spark, out_dir, "clean"), inputs.postcode_areas())
-    return _with_payments(stream, inputs)
+    inputs, folder = Inputs(spark, data_dir), _folder(spark, out_dir, "clean")
+    payments = inputs.payments_with_extras()
+    stream = CleanPayments(spark, folder, inputs.postcode_areas(), payments.schema)
+    return _with_payments(stream, payments)
 
 
 def stream_confirmed_frauds(
@@ -47,7 +53,7 @@ def stream_account_rolling_spend(
 ) -> DataFrame:
     """Give each payment its account's rolling counts and means as of the moment it arrives."""
     stream = LiveRollingSpend(spark, _folder(spark, out_dir, "rolling_spend"))
-    return _with_payments(stream, Inputs(spark, data_dir))
+    return _with_payments(stream, Inputs(spark, data_dir).payments())
 
 
 def stream_account_profiles(
@@ -55,7 +61,7 @@ def stream_account_profiles(
 ) -> DataFrame:
     """Keep each account's count, mean, spread and payment rhythm current."""
     stream = AccountProfiles(spark, _folder(spark, out_dir, "account_profiles"))
-    return _with_payments(stream, Inputs(spark, data_dir))
+    return _with_payments(stream, Inputs(spark, data_dir).payments())
 
 
 def stream_payment_bursts(
@@ -63,7 +69,7 @@ def stream_payment_bursts(
 ) -> DataFrame:
     """Detect runs of payments in quick succession on one account."""
     stream = PaymentBursts(spark, _folder(spark, out_dir, "bursts"))
-    return _with_payments(stream, Inputs(spark, data_dir))
+    return _with_payments(stream, Inputs(spark, data_dir).payments())
 
 
 def stream_merchant_risk(
@@ -80,7 +86,7 @@ def stream_daily_volume(
     """Keep daily payment counts and amounts per industry current, late payments included."""
     inputs = Inputs(spark, data_dir)
     stream = DailyVolume(spark, _folder(spark, out_dir, "daily_volume"), inputs.industries())
-    return _with_payments(stream, inputs)
+    return _with_payments(stream, inputs.payments())
 
 
 def stream_review_queue(
@@ -89,15 +95,20 @@ def stream_review_queue(
     """Hand out alerts as scores arrive until a month's cases are used up, and mark the overflow."""
     stream = ReviewQueue(spark, _folder(spark, out_dir, "review_queue"))
     scores = Inputs(spark, data_dir).scores()
+    claim_for_backfill(stream.folder, scores=scores)
     return backfill(stream, scores=cut_by_arrival(scores, F.col("score_id")))
 
 
 def stream_score_payments(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: TrainingConfig = QUICK
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config: TrainingConfig = STANDARD,
 ) -> DataFrame:
     """Fit and save a model on all months but the latest, then score that month as a stream."""
-    folder = _folder(spark, out_dir, "scores")
-    features = materialize(build_features(Inputs(spark, data_dir)))
+    inputs, folder = Inputs(spark, data_dir), _folder(spark, out_dir, "scores")
+    claim_for_backfill(folder, payments=inputs.payments(), reports=inputs.reports())
+    features = materialize(build_features(inputs))
     (latest,) = latest_months(features, 1)
     is_new = F.expr(f"transaction_date >= DATE '{latest}'")
     fit_calibrated(add_holdout(features.where(~is_new)), config).save(spark, f"{folder}/model")
@@ -109,13 +120,12 @@ def _folder(spark: SparkSession, out_dir: str | None, stream: str) -> str:
     return f"{output_folder(spark, out_dir)}/streams/{stream}"
 
 
-def _with_payments(stream: Stream, inputs: Inputs) -> DataFrame:
-    return backfill(stream, payments=payment_deliveries(inputs.payments()))
+def _with_payments(stream: Stream, payments: DataFrame) -> DataFrame:
+    claim_for_backfill(stream.folder, payments=payments)
+    return backfill(stream, payments=payment_deliveries(payments))
 
 
 def _with_payments_and_reports(stream: Stream, inputs: Inputs) -> DataFrame:
-    return backfill(
-        stream,
-        payments=payment_deliveries(inputs.payments()),
-        reports=report_deliveries(inputs.reports()),
-    )
+    paid, reported = inputs.payments(), inputs.reports()
+    claim_for_backfill(stream.folder, payments=paid, reports=reported)
+    return backfill(stream, payments=payment_deliveries(paid), reports=report_deliveries(reported))

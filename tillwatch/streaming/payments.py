@@ -22,12 +22,17 @@ class CleanPayments(MergingStream):
     within a batch and would hold every key ever seen in its state.
     """
 
-    schema = PAYMENTS
-
-    def __init__(self, spark: SparkSession, folder: str, postcode_areas: DataFrame) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        postcode_areas: DataFrame,
+        schema: StructType = PAYMENTS,
+    ) -> None:
+        self.schema = schema
         super().__init__(spark, folder)
         self._areas = postcode_areas
-        self._seen = FirstCopies(spark, f"{folder}/seen")
+        self._seen = FirstCopies(spark, f"{folder}/seen", schema)
 
     def transform(self, payments: DataFrame) -> DataFrame:
         return payments

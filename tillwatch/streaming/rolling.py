@@ -33,7 +33,7 @@ class LiveRollingSpend(MergingStream):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._history = CommitTable(spark, f"{folder}/history", _HISTORY_SCHEMA)
+        self._history = CommitTable(spark, f"{folder}/history", _HISTORY_SCHEMA, partition_by=DAY)
 
     def transform(self, payments: DataFrame) -> DataFrame:
         return add_day(priced_payments(payments)).selectExpr(
