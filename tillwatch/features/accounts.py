@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.money import total_amount
 from tillwatch.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR
-from tillwatch.operators.medians import estimated_running_median, group_medians, running_median
+from tillwatch.operators.medians import group_medians, running_median
 from tillwatch.operators.ordered import OrderedGroups, maximum, minimum, position, total
 from tillwatch.operators.trailing import trailing_totals
 
 # The lengths of the rolling spans, in days.
 SPANS = (1, 7, 14, 20, 30)
 
+AMOUNT = "transaction_amount"
+
 AMOUNT_COLUMNS = (
     "mean_transaction_amount",
     "median_transaction_amount",
@@ -50,13 +52,19 @@ def priced_payments(payments: DataFrame) -> DataFrame:
     return dated_payments(payments).where("transaction_amount IS NOT NULL")
 
 
-def account_histories(payments: DataFrame, sized_like: DataFrame | None = None) -> OrderedGroups:
-    """Each account's payments in order of time, then `event_id`, then arrival.
+def account_histories(
+    payments: DataFrame,
+    sized_like: DataFrame | None = None,
+    account: str = "account_number",
+    time: str = "transaction_time",
+    ids: Sequence[str] = ("event_id", "ingest_seq"),
+) -> OrderedGroups:
+    """Each `account`'s payments in order of `time`, then of the `ids`, which must break all ties.
 
     If `payments` is costly to compute, pass a stored table of the same payments as `sized_like`.
     """
-    timed = payments.withColumn("_micros", F.unix_micros("transaction_time"))
-    keys, order = ["account_number"], ["_micros", "event_id", "ingest_seq"]
+    timed = payments.withColumn("_micros", F.unix_micros(time))
+    keys, order = [account], ["_micros", *ids]
     return OrderedGroups.of(timed, keys, order, sized_like, costly=sized_like is not None)
 
 
@@ -75,20 +83,22 @@ def rolling_features(spans: Sequence[int]) -> dict[str, Column]:
     return features
 
 
-def add_rolling_spend(histories: OrderedGroups, spans: Sequence[int] = SPANS) -> OrderedGroups:
+def add_rolling_spend(
+    histories: OrderedGroups, spans: Sequence[int] = SPANS, amount: str = AMOUNT
+) -> OrderedGroups:
     """Add the count and mean amount of the payments in each span of days up to this one.
 
     A payment exactly as old as the span is outside it.
     """
-    measures = {"_payments": F.lit(1), "_spent": F.col("transaction_amount")}
+    measures = {"_payments": F.lit(1), "_spent": F.col(amount)}
     totals = trailing_totals(histories.with_columns(**measures), list(measures), spans)
     helpers = [f"{measure}_{days}d" for measure in measures for days in spans]
     return totals.with_columns(**rolling_features(spans)).drop(*measures, *helpers)
 
 
-def add_amount_stats(histories: OrderedGroups) -> OrderedGroups:
+def add_amount_stats(histories: OrderedGroups, amount: str = AMOUNT) -> OrderedGroups:
     """Add the mean, exact median and spread of the amounts so far, and this one's deviation."""
-    moments = _add_amount_deviation(histories).running(_squares=total(_added_squares("_n")))
+    moments = _add_amount_deviation(histories, amount).running(_squares=total(_added_squares("_n")))
     std = "sqrt(_squares / nullif(_n - 1, 0))"
     stats = moments.with_columns(
         mean_transaction_amount=F.expr("double(_sum) / _n"),
@@ -96,7 +106,7 @@ def add_amount_stats(histories: OrderedGroups) -> OrderedGroups:
         z_score_transaction_amount=F.expr(f"try_divide(_delta, {std})"),
         transaction_amount_delta=F.col("_delta"),
     ).drop("_sum", "_delta", "_squares")
-    return running_median(stats, "transaction_amount", "_n", "median_transaction_amount").drop("_n")
+    return running_median(stats, amount, "_n", "median_transaction_amount").drop("_n")
 
 
 def add_earlier_amount_stats(histories: OrderedGroups) -> OrderedGroups:
@@ -112,11 +122,9 @@ def add_earlier_amount_stats(histories: OrderedGroups) -> OrderedGroups:
 
 
 def add_median_estimate(histories: OrderedGroups) -> OrderedGroups:
-    """Add `history_size` and a `median_estimate` with at most 52% of the amounts on either side."""
+    """Add `history_size` and, as `median_estimate`, the exact median of the amounts so far."""
     numbered = histories.running(history_size=position())
-    return estimated_running_median(
-        numbered, "transaction_amount", "history_size", "median_estimate"
-    )
+    return running_median(numbered, AMOUNT, "history_size", "median_estimate")
 
 
 def add_gap_stats(histories: OrderedGroups) -> OrderedGroups:
@@ -173,13 +181,13 @@ def account_profiles(payments: DataFrame, spans: Sequence[int] = SPANS) -> DataF
     )
 
 
-def _add_amount_deviation(histories: OrderedGroups) -> OrderedGroups:
+def _add_amount_deviation(histories: OrderedGroups, amount: str = AMOUNT) -> OrderedGroups:
     """Add the running count `_n`, `_sum`, and `_delta`, the amount's distance from their mean.
 
     The subtraction is done in decimals, so equal amounts deviate by exactly 0.
     """
-    sums = histories.running(_n=position(), _sum=total("transaction_amount"))
-    return sums.with_columns(_delta=F.expr("double(transaction_amount * _n - _sum) / _n"))
+    sums = histories.running(_n=position(), _sum=total(amount))
+    return sums.with_columns(_delta=F.expr(f"double(`{amount}` * _n - _sum) / _n"))
 
 
 def _added_squares(count: str) -> Column:

@@ -13,13 +13,16 @@ from tillwatch.operators.ordered import OrderedGroups
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.outputs import output_folder, publish_table
 from tillwatch.sources.schemas import PAYMENT_ORDER
+from tillwatch.sources.scratch import frees_scratch
 
 
+@frees_scratch
 def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn raw payments, reports and lookups into the stored modelling table."""
     return publish_features(build_features(Inputs(spark, data_dir)), output_folder(spark, out_dir))
 
 
+@frees_scratch
 def feature_table_as_coded(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -63,7 +66,7 @@ def account_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_running_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each account's running median amount, at a lower cost for very long histories."""
+    """Give each account's running median amount alone. It is exact however long the history."""
     rows = accounts.add_median_estimate(_priced_histories(spark, data_dir)).rows()
     return rows.select("ingest_seq", "account_number", "history_size", "median_estimate")
 

@@ -20,11 +20,6 @@ from tillwatch.operators.ordered import (
 from tillwatch.session import shuffle_partitions
 from tillwatch.sources.scratch import materialize
 
-# An estimate that is renewed whenever a history has grown by 2% drifts by at most 1% in rank.
-# Sketches of this size add about 0.15% to that.
-_RENEWAL_GROWTH = 1.02
-_SKETCH_SIZE = 2048
-
 
 def group_medians(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """One row per group with the exact median of its values, which must not be null.
@@ -62,16 +57,6 @@ def running_median(groups: OrderedGroups, value: str, position: str, name: str)
     )
 
 
-def estimated_running_median(
-    groups: OrderedGroups, value: str, position: str, name: str
-) -> OrderedGroups:
-    """Like `running_median`, but oversized groups get a cheaper estimate within 2% in rank."""
-    return groups.each(
-        lambda rows: _median_within(rows, groups.keys, groups.order, value, position, name),
-        lambda rows: _median_from_sketches(rows, groups.keys, value, position, name),
-    )
-
-
 def _median_within(
     df: DataFrame,
     keys: Sequence[str],
@@ -192,27 +177,3 @@ def _wanted_bands(banded: DataFrame, ranks: DataFrame, keys: Sequence[str]) -> D
     return attach(placed, ranks, [*keys, SLICE], "inner", nulls_match=True).where(
         "_below < _last AND _below + _held > _skipped"
     )
-
-
-def _median_from_sketches(
-    df: DataFrame, keys: Sequence[str], value: str, position: str, name: str
-) -> DataFrame:
-    """Cut each history into stages of 2% growth, which all take the median at their first row.
-
-    A step holds the rows after one stage's first row, up to and including the next one's.
-    """
-
-    def stage(row: str) -> str:
-        return f"coalesce(floor(log({_RENEWAL_GROWTH}D, {row})), -1)"
-
-    staged = df.withColumn("_stage", F.expr(stage(position)))
-    steps = staged.groupBy(*keys, F.expr(stage(f"{position} - 1")).alias("_step")).agg(
-        F.kll_sketch_agg_double(F.col(value).cast("double"), _SKETCH_SIZE).alias("_sketch"),
-        F.max("_stage").alias("_stage"),
-    )
-    so_far = Window.partitionBy(*keys).orderBy("_step")
-    history = F.kll_merge_agg_double("_sketch", _SKETCH_SIZE).over(so_far)
-    estimates = steps.where("_stage > _step").select(
-        *keys, "_stage", F.kll_sketch_get_quantile_double(history, F.lit(0.5)).alias(name)
-    )
-    return attach(staged, estimates, [*keys, "_stage"], nulls_match=True).drop("_stage")
