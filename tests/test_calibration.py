@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import run_sql
 from tillwatch.evaluation.sql import SCORED
-from tillwatch.modeling import jobs
+from tillwatch.modeling import calibration, jobs
 from tillwatch.modeling.calibration import Calibration, fit_calibration
 from tillwatch.session import small_table
 
@@ -107,3 +107,9 @@ def test_each_month_is_fitted_on_its_own_rows(spark, request, folder):
             assert fit[3:] == (None, None, None)
         else:
             assert_at_maximum(fit, months[fit.month_end])
+
+
+def test_a_fit_that_does_not_converge_says_so(spark, monkeypatch):
+    monkeypatch.setattr(calibration, "_MAX_SCANS", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_calibration(drawn(spark, [2.0, 1.0, -1.0]))

@@ -86,7 +86,8 @@ def fit_calibrations(
     """Fit a calibration per value of `group`, a text column with few values such as the month.
 
     A group with fewer than `min_class_rows` of either class is not fitted. If `a`, or else `b`,
-    comes out negative, it is set to 0 and the other two are fitted once more.
+    comes out negative, it is set to 0 and the other two are fitted once more. A fit that neither
+    converges nor proves to have no maximum raises `ArithmeticError`.
     """
     tallies = materialize(
         scored.groupBy(group.alias("cohort"), clipped(score).alias("p"))
@@ -102,6 +103,8 @@ def fit_calibrations(
             break
         for name, measurement in _measure(tallies, trials).items():
             ascents[name].advance(measurement)
+    if unfinished := sorted(name for name, ascent in ascents.items() if not ascent.is_over):
+        raise ArithmeticError(f"Calibrating {unfinished} did not converge in {_MAX_SCANS} scans.")
     return {
         name: Calibration(*count, *(ascents[name].summit if name in ascents else ()))
         for name, count in counts.items()
