@@ -103,6 +103,28 @@ def _main_texts(htmls: pa.Array, sites: pa.Array, views: pa.Array, threshold: fl
 def _important_nodes(page: Page, statistics: dict[Node, dict], threshold: float) -> set[Node]:
     """The nodes whose own text is important and lies in no unimportant branch."""
     eligible, declared = _prior(page)
+    content, composite = _importance(page, eligible, statistics)
+    informative = [node for node in content if content[node] >= threshold]
+    core = max(informative, key=lambda node: sum(map(len, node.blocks)), default=None)
+
+    # Wrappers hold much template, but must not take the article or its title with them.
+    spared = {core, *(node for node in informative if node.has_title or node in declared)}
+    for node in reversed(page.nodes):
+        if node in spared:
+            spared.add(node.parent)
+    cut = (node for node in page.nodes if node not in spared and composite.get(node, 0) < threshold)
+    kept = set(informative) - page.branches(cut)
+
+    # Where one branch has both the title and the most text, what else varies is commentary.
+    if core and core.has_title and core.parent and not declared:
+        kept &= page.branches(node for node in core.parent.children if node.label == core.label)
+    return kept
+
+
+def _importance(
+    page: Page, eligible: set[Node], statistics: dict[Node, dict]
+) -> tuple[dict[Node, float], dict[Node, float]]:
+    """The importance of each eligible node's own text, and of each branch that holds any."""
     host_pages = statistics[page.nodes[0]]["pages"]
 
     def entropy(repetition: float) -> float:
@@ -122,40 +144,24 @@ def _important_nodes(page: Page, statistics: dict[Node, dict], threshold: float)
         if parts:
             presentation = entropy(statistics[node]["style_repetition"])
             composite[node] = (1 - weight) * presentation + weight * sum(parts) / len(parts)
-
-    # Wrappers hold much template, but must not take the article or its title with them.
-    informative = [node for node in content if content[node] >= threshold]
-    core = max(informative, key=lambda node: sum(map(len, node.blocks)), default=None)
-    spared = {core, *(node for node in informative if node.has_title or node in declared)}
-    for node in reversed(page.nodes):
-        if node in spared:
-            spared.add(node.parent)
-    standing = {None}
-    for node in page.nodes:
-        if node.parent in standing and (node in spared or composite.get(node, 0) >= threshold):
-            standing.add(node)
-    return standing.intersection(informative)
+    return content, composite
 
 
 def _prior(page: Page) -> tuple[set[Node], set[Node]]:
     """The nodes whose text the markup allows to be main text, and those it declares to be."""
-    furniture: set[Node] = set()
-    within: dict[str, set[Node]] = {"article": set(), "main": set()}
-    for node in page.nodes:
-        if node.is_furniture or node.parent in furniture:
-            furniture.add(node)
-        for tag, members in within.items():
-            if node.tag == tag or node.parent in members:
-                members.add(node)
+    furniture = page.branches(node for node in page.nodes if node.is_furniture)
+    article, main = (
+        page.branches(node for node in page.nodes if node.tag == tag) - furniture
+        for tag in ("article", "main")
+    )
 
     def is_link_list(node: Node) -> bool:
-        is_exempt = node.tag == "article" or (node.has_title and node in within["article"])
+        is_exempt = node.tag == "article" or (node.has_title and node in article)
         return not is_exempt and node.link_chars > _MAX_LINK_SHARE * sum(map(len, node.blocks))
 
     eligible = {n for n in page.nodes if n.blocks and n not in furniture and not is_link_list(n)}
-    declared = eligible & within["article"] or eligible & within["main"]
-    has_empty_article = not declared and any(nodes - furniture for nodes in within.values())
-    return (declared if declared or has_empty_article else eligible), declared
+    declared = eligible & article or eligible & main
+    return (declared if article or main else eligible), declared
 
 
 def _paths(page: Page, site: int) -> dict[Node, int]:

@@ -6,6 +6,7 @@ their own, so that articles of different lengths have the same tree.
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -21,6 +22,7 @@ _PROSE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = frozenset("html head body".split())
 _NO_READING_MATTER = frozenset("audio button canvas object select svg template video".split())
+_WRAPPERS = frozenset("div form section table td".split())
 _FURNITURE = frozenset("aside dialog footer form menu nav".split())
 
 # The elements that end an open one of the listed kinds, unless one of the second list lies between.
@@ -41,6 +43,7 @@ _FURNITURE_WORDS = frozenset(
     subscribe""".split()
 )
 _HEADER_WORDS = frozenset(["header", "masthead"])
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 _STATE_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
 
 _MARKUP = re.compile(
@@ -110,6 +113,14 @@ class Page:
         self._end_block()
         self._clear_wrappers()
 
+    def branches(self, roots: Iterable[Node]) -> set[Node]:
+        """The `roots` with all their descendants."""
+        found = set(roots)
+        for node in self.nodes:
+            if node.parent in found:
+                found.add(node)
+        return found
+
     def _add_text(self, source: str) -> None:
         top = self._stack[-1]
         if source and not top.is_hidden:
@@ -169,7 +180,7 @@ class Page:
         return (self._depths.get(tag) or (0,))[-1]
 
     def _clear_wrappers(self) -> None:
-        """What holds the main part, a titled article or, as a form, most text is no furniture."""
+        """What holds the main part, a titled article, or a title and most text is no furniture."""
         titled, wrapping, chars = set(), set(), Counter()
         half = sum(len(text) for _, text in self.blocks) / 2
         for node in reversed(self.nodes):
@@ -177,7 +188,7 @@ class Page:
             chars[node.parent] += chars[node]
             if node.has_title or node in titled:
                 titled |= {node, node.parent}
-            is_body = node.tag == "article" or (node.tag == "form" and chars[node] > half)
+            is_body = node.tag == "article" or (node.tag in _WRAPPERS and chars[node] > half)
             if node in wrapping or node.tag == "main" or (is_body and node in titled):
                 wrapping.add(node.parent)
                 node.is_furniture = False
@@ -187,11 +198,8 @@ def _new_node(tag: str, attributes: dict[str, str], parent: Node, in_article: bo
     declared = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     names = [n for n in re.sub(r"\d+", "", declared).split() if not n.startswith(_STATE_PREFIXES)]
     words = {tag, *re.findall(r"[a-z]+", " ".join(names))}
-    is_furniture = (
-        tag in _FURNITURE
-        or not words.isdisjoint(_FURNITURE_WORDS)
-        or not (in_article or words.isdisjoint(_HEADER_WORDS))
-    )
+    heads_the_site = words & _HEADER_WORDS and not (in_article or words & _ARTICLE_WORDS)
+    is_furniture = bool(tag in _FURNITURE or words & _FURNITURE_WORDS or heads_the_site)
     node = Node(" ".join([tag, *sorted(names)]), parent, tag, is_furniture)
     parent.children.append(node)
     return node
