@@ -62,7 +62,7 @@ def dedup_substrings(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
             shared.unionByName(originals, allowMissingColumns=True)
             .groupBy("key")
             .agg(
-                F.collect_list("stretch").alias("stretches"),
+                F.collect_set("stretch").alias("stretches"),
                 F.collect_list("original").alias("originals"),
             )
         )
@@ -123,7 +123,8 @@ def _settle(stretches: DataFrame) -> DataFrame:
     def as_before(name: str) -> Column:
         return F.lag(name).over(in_order).eqNullSafe(F.col(name))
 
-    follows_equal = as_before("name") & ~(as_before("id") & as_before("digest") & as_before("first"))
+    is_listed_again = as_before("id") & as_before("digest") & as_before("first")
+    follows_equal = as_before("name") & ~is_listed_again
     names_differ = F.min("name").over(whole) != F.max("name").over(whole)
     return (
         grouped.select(
