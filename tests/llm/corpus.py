@@ -28,12 +28,13 @@ def words(count: int, seed: int) -> list[str]:
 def prose(count: int, seed: int) -> str:
     """Invented words as sentences of twelve, one to a line."""
     chosen = words(count, seed)
-    return "\n".join(" ".join(chosen[at : at + 12]).capitalize() + "." for at in range(0, count, 12))
+    sentences = (" ".join(chosen[at : at + 12]) for at in range(0, count, 12))
+    return "\n".join(f"{sentence.capitalize()}." for sentence in sentences)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Documents in three partitions from (doc_id, text) or (doc_id, text, lang, source)."""
-    full = [(*row, "en", "web")[:4] + (row[1] and len(row[1]) or 0,) for row in rows]
+    full = [(*row, "en", "web")[:4] + (len(row[1] or ""),) for row in rows]
     return small_table(spark, full, DOCUMENTS).repartition(3)
 
 

@@ -46,10 +46,10 @@ def test_edited_copies_score_as_in_an_alignment_of_all_pairs(spark, block_seeds)
         texts[at][at * 5 : at * 5] = edit(items[at % 5], every=(5, 6, 9, 99)[at % 4], seed=at)
     docs = documents(spark, [(at, " ".join(text)) for at, text in texts.items()])
     found = find_contamination(docs, benchmark(spark, items), block_seeds=block_seeds)
-    scores = {at: {x.item_id: x.score for x in leaks} for at, leaks in by_id(found, "leaks").items()}
+    leaks = by_id(found, "leaks")
     for at, text in texts.items():
         counted = [textbook_score(item, text) / MATCH for item in items]
-        assert scores[at] == {
+        assert {leak.item_id: leak.score for leak in leaks[at]} == {
             number: pytest.approx(counted[number] / len(item))
             for number, item in enumerate(items)
             if counted[number] >= min(len(item) / 2, 13)

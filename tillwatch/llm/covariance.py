@@ -43,8 +43,8 @@ def fit_mcd(points: DataFrame, floors: Sequence[float], tolerance: float = 0.01)
     `floors` are the least standard deviations. A population is done once a step lowers its log
     determinant by less than `tolerance`, which must happen because the floors bound it from below.
     """
-    size = len(floors)
-    refit = column_function(partial(_refit, floors=np.array(floors), tolerance=tolerance), _ESTIMATE)
+    size, floors = len(floors), np.array(floors)
+    refit = column_function(partial(_refit, floors=floors, tolerance=tolerance), _ESTIMATE)
     products = [f"x[{i}] * x[{j}]" for i, j in zip(*np.tril_indices(size), strict=True)]
     terms = ["1D", *(f"x[{i}]" for i in range(size)), *products]
     moments = F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
@@ -95,7 +95,7 @@ def _chi_square_share(value: float, degrees: int) -> float:
 
 def _median_start(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     """A ball around the medians. Rounding bounds the number of values an exact median holds."""
-    steps = [floor / 10 for floor in floors]
+    steps = [float(floor) / 10 for floor in floors]
     medians = [F.median(F.round(F.col("x")[i] / step)) * step for i, step in enumerate(steps)]
     whitening = np.diag(np.reciprocal(floors))[np.tril_indices(len(floors))]
     return points.groupBy("population").agg(

@@ -159,5 +159,6 @@ def _align_all(passages: pa.Array, items: pa.Array, needed: pa.Array) -> list[Al
     for passage, item, score in zip(passages, items, needed.to_pylist(), strict=True):
         passage, item = np.asarray(passage.values), np.asarray(item.values)
         in_common = sum(map(set(passage.tolist()).__contains__, item.tolist()))
-        alignments.append(align(item, passage) if MATCH * in_common >= score else Alignment(0, 0, 0))
+        is_hopeless = MATCH * in_common < score
+        alignments.append(Alignment(0, 0, 0) if is_hopeless else align(item, passage))
     return alignments

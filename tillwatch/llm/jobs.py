@@ -70,7 +70,9 @@ def token_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     )
 
 
-def secret_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def secret_report(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The number and places of the secrets in each document, never their values."""
     encoding = read_ranks(tokenizer_file(RANKS_FILE, tokenizer_dir))
 
@@ -123,7 +125,7 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

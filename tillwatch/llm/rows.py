@@ -35,7 +35,7 @@ def spare_name(df: DataFrame, stem: str) -> str:
 
 
 def once(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once even where `body` uses it for each array element."""
+    """`body(value)`, with `value` computed once even where `body` uses it for each element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
