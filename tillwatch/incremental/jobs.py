@@ -1,6 +1,6 @@
 """Jobs that load a data folder into the stored tables, one delivery after another.
 
-Run again with the same `out_dir`, each goes on where it stopped, and refuses input that has changed.
+Run again with the same `out_dir`, each goes on where it stopped, and refuses changed input.
 Later deliveries go straight to the `merge` methods of the stored tables.
 """
 
