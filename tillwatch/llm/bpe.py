@@ -1,32 +1,25 @@
-"""Byte-pair encoding by dynamic programming over prefixes, and decoding.
+"""Byte-pair encoding and decoding of a table of texts.
 
-A token sequence is what BPE would produce exactly if each pair of neighbours is compatible, that
-is, would be encoded as itself. So each prefix of a piece has one right last token: of the tokens
-that end there, the one compatible with the last token of the prefix before it. An Aho-Corasick
-automaton lists the tokens that are suffixes of each prefix, and the stored last tokens, read
-backwards, are the encoding. No merge is ever applied, and the work is linear in the piece's length.
-
-Encoding needs no shuffle. The vocabulary is broadcast; its size does not depend on the corpus.
+Texts are cut into `pieces`, whose ids the dynamic programme of `prefix_encoder` finds. There is no
+shuffle. The vocabulary's tables are broadcast; their size does not depend on the corpus.
 """
 
-import re
-import sys
-from array import array
-from collections.abc import Callable
+from collections.abc import Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tillwatch.llm.pieces import Splitter
+from tillwatch.llm.prefix_encoder import PrefixEncoder
 from tillwatch.llm.rows import whole_text
 from tillwatch.llm.tasks import column_function, share
-from tillwatch.llm.vocabularies import MergeVocabulary, split_pieces
+from tillwatch.llm.vocabularies import MergeVocabulary
 
-# Bounds on what a worker remembers. They affect speed only.
-_CACHED_PIECES = 500_000
-_LONGEST_CACHED_PIECE = 40
+_IDS = pa.list_(pa.int32())
+# The larger a portion, the more of its pieces are equal.
+_PORTION_BYTES = 3 * 2**20
 
 
 def encode_texts(docs: DataFrame, vocabulary: MergeVocabulary) -> DataFrame:
@@ -38,11 +31,9 @@ def encode_texts(docs: DataFrame, vocabulary: MergeVocabulary) -> DataFrame:
     encoder = share(docs.sparkSession, Encoder(vocabulary))
 
     def encode(texts: pa.Array) -> pa.Array:
-        packed = [encoder.value.encode(text) for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, packed)])
-        return pa.ListArray.from_arrays(offsets, np.concatenate(packed))
+        return encoder.value.encode(texts.to_pylist())
 
-    return docs.withColumn("token_ids", column_function(encode, pa.list_(pa.int32()))(whole_text()))
+    return docs.withColumn("token_ids", column_function(encode, _IDS, _PORTION_BYTES)(whole_text()))
 
 
 def decode_tokens(rows: DataFrame, vocabulary: MergeVocabulary) -> DataFrame:
@@ -64,88 +55,24 @@ def decode_tokens(rows: DataFrame, vocabulary: MergeVocabulary) -> DataFrame:
 
 
 class Encoder:
-    """Encodes one text at a time. It is built once and sent to the workers."""
+    """Encodes a portion of texts at a time."""
 
     def __init__(self, vocabulary: MergeVocabulary):
-        self._special_ids = vocabulary.special_ids
-        longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
-        self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._lengths = [len(token) for token in vocabulary.tokens]
-        self._pair_ranks = {parts: rank for rank, (parts, _) in enumerate(vocabulary.merges)}
-
-        # Each token that BPE can produce, with the rank and the parts of the merge that does so.
-        self._origins = {token: (-1, token, token) for token in vocabulary.byte_ids}
-        for rank, ((left, right), token) in enumerate(vocabulary.merges):
-            if left in self._origins and right in self._origins:
-                if not self._merges_across(left, right):
-                    self._origins[token] = (rank, left, right)
-        self._suffixes = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for token in self._origins:
-            self._suffixes.add_word(vocabulary.tokens[token].decode("latin-1"), token)
-        self._suffixes.make_automaton()
-        self._known: _PieceCache | None = None
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of `text`."""
-        if self._known is None:
-            self._known = _PieceCache(self.encode_piece)
-        packed = []
-        for place, part in enumerate(self._specials.split(text)):
-            if place % 2:
-                packed.append(array("i", [self._special_ids[part]]))
-            else:
-                packed += map(self._known.__getitem__, split_pieces(part))
-        return np.frombuffer(b"".join(packed), np.int32)
-
-    def encode_piece(self, piece: bytes) -> array:
-        """The ids of one piece, across whose ends nothing merges."""
-        lengths = self._lengths
-        last_tokens = array("i", [-1]) * (len(piece) + 1)
-        for last_byte, token in self._suffixes.iter(piece.decode("latin-1")):
-            end = last_byte + 1
-            if last_tokens[end] < 0:
-                start = end - lengths[token]
-                if not start or self.are_compatible(last_tokens[start], token):
-                    last_tokens[end] = token
-        ids, end = array("i"), len(piece)
-        while end:
-            ids.append(last_tokens[end])
-            end -= lengths[ids[-1]]
-        return ids[::-1]
-
-    def are_compatible(self, left: int, right: int) -> bool:
-        """Whether the bytes of the two tokens are encoded as these two tokens."""
-        return (left, right) not in self._pair_ranks and not self._merges_across(left, right)
-
-    def _merges_across(self, left: int, right: int) -> bool:
-        """Whether parts of two neighbouring tokens would merge before both are complete.
-
-        The merges along their seam are undone, latest first. Of equal merges, the left is earlier.
-        """
-        origins, pair_ranks = self._origins, self._pair_ranks
-        while True:
-            left_rank, _, left_tail = origins[left]
-            right_rank, right_head, _ = origins[right]
-            if left_rank > right_rank:
-                left, deadline = left_tail, left_rank - 1
-            elif right_rank >= 0:
-                right, deadline = right_head, right_rank
-            else:
-                return False
-            if pair_ranks.get((left, right), sys.maxsize) <= deadline:
-                return True
-
-
-class _PieceCache(dict):
-    """The packed ids of recently seen pieces."""
-
-    def __init__(self, encode: Callable[[bytes], array]):
-        self._encode = encode
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = self._encode(piece.encode()).tobytes()
-        if len(piece) <= _LONGEST_CACHED_PIECE:
-            if len(self) >= _CACHED_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
+        self._splitter = Splitter(vocabulary.special_ids)
+        self._prefixes = PrefixEncoder(vocabulary)
+        self._specials = pa.array(list(vocabulary.special_ids), pa.binary())
+        self._special_ids = pa.array([[number] for number in vocabulary.special_ids.values()], _IDS)
+
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids of each text. Equal pieces are encoded once."""
+        pieces = self._splitter.split(texts)
+        coded = pieces.values.dictionary_encode()
+        distinct = coded.dictionary
+        bounds = np.insert(np.cumsum(pc.binary_length(distinct).to_numpy()), 0, 0)
+        data = np.frombuffer(distinct.buffers()[2], np.uint8, count=bounds[-1])
+        values, offsets = self._prefixes.encode(data, bounds)
+
+        ordinary = pa.ListArray.from_arrays(offsets, values.astype(np.int32))
+        special = self._special_ids.take(pc.index_in(distinct, self._specials))
+        ids = pc.coalesce(special, ordinary).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)

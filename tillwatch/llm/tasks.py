@@ -30,15 +30,16 @@ def weighed_portions(weights: np.ndarray, budget: int) -> Iterator[slice]:
 
 
 def column_function(
-    kernel: Callable[..., pa.Array | list], result: pa.DataType
+    kernel: Callable[..., pa.Array | list], result: pa.DataType, budget: int = _PORTION_BYTES
 ) -> Callable[..., Column]:
     """Make a column function of `kernel`, which maps Arrow arrays to one `result` per row.
 
-    It gets its rows in portions, sized by its first argument, however large Spark's batches are.
+    It gets its rows in `portions` of its first argument, however large Spark's batches are.
     """
 
     def in_portions(*columns: pa.Array) -> pa.Array:
-        parts = [kernel(*(column[part] for column in columns)) for part in portions(columns[0])]
+        cuts = portions(columns[0], budget)
+        parts = [kernel(*(column[cut] for column in columns)) for cut in cuts]
         return pa.concat_arrays([pa.array(part, result) for part in parts or [[]]])
 
     return F.arrow_udf(in_portions, from_arrow_type(result))

@@ -3,20 +3,14 @@
 import base64
 import json
 import os
-import re
 from dataclasses import dataclass
 from pathlib import Path
 
-import regex
 import tiktoken
-from tokenizers.pre_tokenizers import ByteLevel
 
 # The pattern by which byte-level tokenizers cut a text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_PIECE = regex.compile(SPLIT_PATTERN)
-_LETTER_OR_NUMBER = regex.compile(r"[\p{L}\p{N}]")
-_NO_FAMILIAR_LETTER = re.compile(r"[^\x00-\u052f\w]")
 _UNSUPPORTED_OPTIONS = (
     "dropout",
     "continuing_subword_prefix",
@@ -30,18 +24,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
-def split_pieces(text: str) -> list[str]:
-    """Cut `text` by `SPLIT_PATTERN`.
-
-    Regular-expression engines disagree on the letters that Unicode added lately. A text with such
-    a letter is cut by the slower engine of the `tokenizers` library, whose verdict counts.
-    """
-    if _LETTER_OR_NUMBER.search("".join(_NO_FAMILIAR_LETTER.findall(text))):
-        pieces = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
-        return [text[start:end] for _, (start, end) in pieces]
-    return _PIECE.findall(text)
-
-
 def read_ranks(path: str | Path) -> tiktoken.Encoding:
     """The encoding of a tiktoken rank file."""
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
