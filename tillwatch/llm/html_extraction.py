@@ -55,6 +55,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
         tree = store(_merge_trees(outlines))
         per_page = nodes.join(tree, "node").groupBy("key")
         views = keep(store(per_page.agg(F.collect_set(F.struct(*tree.columns)).alias("nodes"))))
+    # The views grow with the pages, and compress too well for their stored size to be a guide.
+    views = views.hint("merge")
     prune = column_function(partial(_main_texts, threshold=threshold), pa.string())
     return with_findings(pages, key, views, lambda view: {"text": prune(html, site, view["nodes"])})
 
