@@ -141,15 +141,20 @@ def _settle(stretches: DataFrame) -> DataFrame:
 def _first_windows(texts: DataFrame, contested: DataFrame, width: int) -> DataFrame:
     """The start of each contested window whose words occur nowhere earlier, as `original`."""
     asked = contested.groupBy("key").agg(F.collect_set("stretch").alias("stretches"))
-    starts = F.transform("stretches", lambda s: F.sequence(s["first"], s["first"] + s["size"] - 1))
     words = F.regexp_extract_all("text", F.lit(r"\S+"), 0)
-    windows = (
+    passage = F.slice("words", F.col("first") + 1, F.col("size") + width - 1)
+    passages = store(
         texts.join(asked, "key")
         .select("key", "stretches", words.alias("words"))
-        .withColumn("original", F.explode(F.flatten(starts)))
+        .select("key", "words", F.inline("stretches"))
+        .select("key", "first", "size", F.array_join(passage, " ").alias("passage"))
+    )
+    windows = (
+        passages.withColumn("words", F.split("passage", " "))
+        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
         .select(
-            F.array_join(F.slice("words", F.col("original") + 1, width), " ").alias("window"),
-            F.struct("key", "original").alias("place"),
+            F.array_join(F.slice("words", F.col("shift") + 1, width), " ").alias("window"),
+            F.struct("key", F.expr("first + shift AS original")).alias("place"),
         )
     )
     firsts = windows.groupBy(F.xxhash64("window"), "window").agg(F.min("place").alias("place"))
