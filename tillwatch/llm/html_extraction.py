@@ -30,6 +30,8 @@ from tillwatch.sources.scratch import scratch_scope
 _ATTENUATION = 0.9
 _MAX_LINK_SHARE = 0.5
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
+# Of pages with equal content only one is merged, and the others may have nodes that it lacks.
+_UNSEEN = {"styles": 1, "style_repetition": None, "content_repetition": None}
 
 _FEATURE = pa.struct([("node", pa.int64()), ("is_style", pa.bool_()), ("feature", pa.int64())])
 _OUTLINE = pa.struct([("signature", pa.int64()), ("features", pa.list_(_FEATURE))])
@@ -96,7 +98,7 @@ def _main_texts(htmls: pa.Array, sites: pa.Array, views: pa.Array, threshold: fl
     texts = []
     for html, site, view in zip(htmls.to_pylist(), sites.tolist(), views.to_pylist(), strict=True):
         page, merged = Page(html), {entry["node"]: entry for entry in view}
-        statistics = {node: merged[path] for node, path in _paths(page, site).items()}
+        statistics = {node: merged.get(path, _UNSEEN) for node, path in _paths(page, site).items()}
         kept = _important_nodes(page, statistics, threshold)
         texts.append("\n".join(text for node, text in page.blocks if node in kept))
     return texts
@@ -129,8 +131,8 @@ def _importance(
     """The importance of each eligible node's own text, and of each branch that holds any."""
     host_pages = statistics[page.nodes[0]]["pages"]
 
-    def entropy(repetition: float) -> float:
-        return round(1 - repetition / math.log(host_pages), 6) if host_pages > 1 else 1.0
+    def entropy(repetition: float | None) -> float:
+        return round(1 - repetition / math.log(host_pages), 6) if repetition else 1.0
 
     content = {
         node: 1.0 if node.tag == "article" else entropy(statistics[node]["content_repetition"])
