@@ -54,7 +54,7 @@ def test_edited_copies_score_as_in_an_alignment_of_all_pairs(spark, block_seeds)
             for number, item in enumerate(items)
             if counted[number] >= min(len(item) / 2, 13)
         }
-        assert set(scores[at]) == ({at % 5} if at < 20 else set())
+        assert [leak.item_id for leak in leaks[at]] == ([at % 5] if at < 20 else [])
 
 
 def test_case_and_punctuation_hide_nothing_and_a_short_quotation_is_no_leak(spark):
