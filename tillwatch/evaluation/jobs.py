@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwatch.cleaning.enrichment import add_industry, add_labels
-from tillwatch.evaluation import capacity, metrics, queues
+from tillwatch.cleaning.rules import clean_rows
+from tillwatch.evaluation import capacity, cards, metrics, queues
 from tillwatch.functions.codes import or_missing
 from tillwatch.functions.scores import is_usable_score
 from tillwatch.operators.joins import attach
@@ -16,6 +17,7 @@ from tillwatch.operators.ranking import first_per_group
 from tillwatch.sources.csv_files import read_csv
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.outputs import output_folder, publish_csv, publish_table
+from tillwatch.sources.scratch import frees_scratch
 
 METRICS_CSV = "metrics_csv"
 FLAGGED_CSV = "flagged_csv"
@@ -123,3 +125,17 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_capacity_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the score above which each month's review capacity is full, free of any grid."""
     return capacity.estimated_monthly_cutoffs(usable_scores(Inputs(spark, data_dir)).where(_DATED))
+
+
+@frees_scratch
+def card_block_savings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write what blocking each card at its first alerted fraud saves, and the totals per outcome.
+
+    Each clean payment counts once, however often it was scored or reported.
+    """
+    inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    labelled = add_labels(clean_rows(inputs.payments()), inputs.reports())
+    outcomes = cards.card_outcomes(labelled, inputs.scores())
+    stored = publish_table(outcomes, f"{out_dir}/card_outcomes")
+    publish_table(cards.totals_by_outcome(stored), f"{out_dir}/card_outcome_totals")
+    return stored

@@ -1,6 +1,6 @@
 """What the evaluation jobs return, in plain DuckDB SQL over the input tables, with times in UTC."""
 
-from tillwatch.cleaning.sql import labelled
+from tillwatch.cleaning.sql import kept_rows, labelled
 
 SCORED = f"""(
     SELECT *, last_day(transaction_time::DATE) AS month_end,
@@ -161,3 +161,25 @@ WITH months AS (
 )
 SELECT *, alerts <= capacity AS within_capacity FROM months LEFT JOIN outcomes USING (month_end)
 """
+
+CARD_OUTCOMES_SQL = f"""
+WITH marked AS (
+    SELECT *, EXISTS (
+        FROM payment_scores s WHERE s.event_id = c.event_id AND score BETWEEN 0.05 AND 1) AS alert
+    FROM {labelled(kept_rows())} c
+), placed AS (
+    SELECT *, bool_or(alert AND label = 1) OVER (
+        PARTITION BY account_number ORDER BY transaction_time, event_id NULLS FIRST, ingest_seq
+    ) AS blocked
+    FROM marked WHERE alert OR label = 1
+)
+SELECT account_number, count(*) FILTER (alert) AS alerts, count(*) FILTER (label = 1) AS frauds,
+    CASE WHEN bool_or(blocked) THEN 'caught' WHEN frauds = 0 THEN 'false_alarm' ELSE 'missed' END
+        AS outcome,
+    min(transaction_time) FILTER (blocked) AS blocked_time,
+    (epoch_us(blocked_time) - epoch_us(min(transaction_time) FILTER (label = 1))) / 3.6e9
+        AS hours_to_detect,
+    sum(transaction_amount * label * blocked::INT)::DECIMAL(28,2) AS saved_amount,
+    sum(transaction_amount * label * (NOT blocked)::INT)::DECIMAL(28,2) AS lost_amount
+FROM placed GROUP BY account_number
+"""
