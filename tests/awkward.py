@@ -12,6 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, LongType, StructType, TimestampNTZType
 
 from tillwatch.sources import schemas
 
@@ -25,6 +26,11 @@ SCHEMAS = {
     "country_codes": schemas.COUNTRIES,
     "country_zones": schemas.ZONES,
     "postcode_areas": schemas.POSTCODE_AREAS,
+    "orders": StructType()
+    .add("o_orderkey", LongType())
+    .add("o_custkey", LongType())
+    .add("o_totalprice", DoubleType())
+    .add("o_orderdate", TimestampNTZType()),
 }
 
 LOOKUPS = {
@@ -128,6 +134,7 @@ def write_awkward_tables(folder: Path, payments: int = 1500, seed: int = 7) -> s
         payment_scores=[_score(source, n, source.choice(rows)) for n in range(payments)],
         transaction_file_lines=_lines(_PAYMENT_FILES),
         report_file_lines=_lines(_REPORT_FILES),
+        orders=[_order(source, number) for number in range(payments // 2)],
         **LOOKUPS,
     )
 
@@ -175,5 +182,16 @@ def _score(source: random.Random, number: int, payment: tuple) -> tuple:
     return number, payment[2], payment[1], payment[9], odd if source.random() < 0.1 else usual
 
 
+def _order(source: random.Random, number: int) -> tuple:
+    customer = source.choice([None, 1, 1, 1, 2, *source.choices(range(3, 40), k=3)])
+    price = 0.1 if customer == 2 else round(source.uniform(-50, 900), source.choice([2, 9]))
+    odd_price = source.choice([None, float("nan"), float("inf"), float("-inf"), 0.0])
+    # Clocks in the tests' session zone skip this time.
+    skipped = datetime(2022, 9, 25, 3)
+    days, micros = source.choice([0, 1, 30, 335, 365, -20_000]), source.choice([0, 0, 1, 10**10])
+    time = None if number % 50 == 0 else skipped + timedelta(days=days, microseconds=micros)
+    return 500 - number, customer, odd_price if number % 13 == 0 and customer != 2 else price, time
+
+
 def _lines(files: dict[str, list[str]]) -> list[tuple]:
     return [(name, 5 + 2 * n, text) for name in files for n, text in enumerate(files[name])]

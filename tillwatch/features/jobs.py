@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.cleaning.enrichment import add_country, add_labels
 from tillwatch.features import accounts, calendar, merchants
+from tillwatch.features.history import add_history_features
 from tillwatch.features.table import LEGACY_RULES, build_features, publish_features
 from tillwatch.operators.ordered import OrderedGroups
 from tillwatch.sources.inputs import Inputs
-from tillwatch.sources.outputs import output_folder, publish_table
+from tillwatch.sources.outputs import output_folder, publish_table, read_table
 from tillwatch.sources.schemas import PAYMENT_ORDER
 from tillwatch.sources.scratch import frees_scratch
 
+# Customers order far less often than cards pay, so their spans are longer.
+ORDER_SPANS = (30, 365)
+
 
 @frees_scratch
 def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,6 +90,25 @@ def account_rfm_snapshot(
     return publish_table(profiles, f"{output_folder(spark, out_dir)}/account_snapshot")
 
 
+def history_features_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each of the folder's `orders` the account history features of its customer."""
+    described = add_history_features(
+        read_table(spark, Inputs(spark, data_dir).path("orders")),
+        key="o_custkey",
+        time="o_orderdate",
+        amount="o_totalprice",
+        row_id="o_orderkey",
+        spans=ORDER_SPANS,
+    )
+    return described.select(
+        "o_orderkey",
+        "o_custkey",
+        *accounts.rolling_columns(ORDER_SPANS),
+        *accounts.AMOUNT_COLUMNS,
+        *accounts.GAP_COLUMNS,
+    )
+
+
 def merchant_cumulative_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each merchant's frauds per report date, with the running total."""
     inputs = Inputs(spark, data_dir)

@@ -14,6 +14,12 @@ def utc_wall_time(instant: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
+def utc_instant(wall_time: Column) -> Column:
+    """The instant at which a UTC clock shows `wall_time`, a date or a time without a zone."""
+    elapsed = wall_time.cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_seconds(elapsed.cast("decimal(20, 6)"))
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC date of `instant`."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY))
