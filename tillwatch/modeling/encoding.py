@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.codes import or_missing
 from tillwatch.operators.joins import attach
 from tillwatch.operators.ranking import sorted_with_index
+from tillwatch.sources.schemas import quoted
 
 # The category columns in encoding order, each with the name of its indicator position.
 POSITION_COLUMNS = {
@@ -64,7 +65,20 @@ def to_indicator_columns(
     indicators = wanted.take(MAX_INDICATOR_COLUMNS + 1)
     if len(indicators) > MAX_INDICATOR_COLUMNS:
         raise ValueError(f"Over {MAX_INDICATOR_COLUMNS} indicators; use add_positions instead.")
-    flags = {
-        row.indicator: (or_missing(row.category) == row.level).cast("int") for row in indicators
-    }
-    return df.withColumns(flags).drop(*columns)
+    flags = (
+        (or_missing(row.category) == row.level).cast("int").alias(row.indicator)
+        for row in indicators
+    )
+    return df.select(*(quoted(name) for name in df.columns if name not in columns), *flags)
+
+
+def category_of(indicator: str, columns: Sequence[str] = CATEGORY_COLUMNS) -> str | None:
+    """The longest of `columns` that an indicator's name begins with; None for any other name."""
+    return max((c for c in columns if indicator.startswith(f"{c}_")), key=len, default=None)
+
+
+def raised_indicator(flags: Mapping[str, Column], category: str) -> Column:
+    """The name of the category's indicator that is 1 among the named `flags`; null if none is."""
+    names = [name for name in flags if category_of(name) == category]
+    raised = (F.when(flags[name].cast("int") == 1, name) for name in names)
+    return F.coalesce(*raised, F.lit(None).cast("string"))

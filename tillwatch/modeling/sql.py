@@ -1,6 +1,8 @@
-"""What the encoding and weighting jobs return, in plain DuckDB SQL over the input tables."""
+"""What the encoding, weighting and drift jobs return, in plain DuckDB SQL over the input tables."""
 
 from tillwatch.cleaning.sql import LABELLED_PAYMENTS
+from tillwatch.features.sql import FEATURE_TABLE_SQL
+from tillwatch.modeling.forest import NUMERIC_PREDICTORS
 
 
 def _indicator_positions(is_fitted: str, lowest_rank: int) -> str:
@@ -45,3 +47,29 @@ FROM (
     FROM {LABELLED_PAYMENTS} WHERE transaction_amount > 0
 )
 """
+
+PREDICTOR_DRIFT_SQL = f"""
+WITH numbers AS MATERIALIZED (
+    SELECT last_day(transaction_date) AS month_end, unnest({list(NUMERIC_PREDICTORS)}) AS predictor,
+        unnest([{", ".join(f"{name}::DOUBLE" for name in NUMERIC_PREDICTORS)}]) AS value
+    FROM ({FEATURE_TABLE_SQL})
+), marked AS (
+    SELECT *, month_end < max(month_end) OVER () AS in_baseline FROM numbers
+), deciles AS (
+    SELECT predictor, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS edges
+    FROM (
+        SELECT predictor, list(value ORDER BY value) AS sorted
+        FROM marked WHERE in_baseline GROUP BY ALL)
+), binned AS (
+    SELECT *, len([edge FOR edge IN edges IF value - edge > 1e-7]) AS bin
+    FROM marked JOIN deciles USING (predictor)
+), expected AS (
+    SELECT predictor, b, greatest(avg((bin = b)::INT), 0.0001) AS q
+    FROM binned, range(10) bins(b) WHERE in_baseline GROUP BY ALL
+), observed AS (
+    SELECT predictor, month_end, b, count(*) AS payments, greatest(avg((bin = b)::INT), 0.0001) AS p
+    FROM binned, range(10) bins(b) GROUP BY ALL
+)
+SELECT predictor, month_end, payments, sum((p - q) * ln(p / q)) AS psi
+FROM observed JOIN expected USING (predictor, b) GROUP BY ALL
+"""
