@@ -41,6 +41,11 @@ def current_version(spark: SparkSession, path: str) -> str:
     raise FileNotFoundError(f"No run has finished writing {path}.")
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether any run has finished writing the output at `path`."""
+    return any(is_complete(spark, f"{path}/{name}") for name in reversed(_versions(spark, path)))
+
+
 def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the output at `path` with `df` as Parquet, and return the stored table."""
     with new_version(df.sparkSession, path) as folder:
