@@ -45,6 +45,12 @@ def test_long_pieces_and_glued_tokens_get_the_ids_of_the_library(agree, vocabula
     assert all(agree(unit * count) for unit in "a=0 \n.ab" for count in (*range(70), 5001))
 
 
+@pytest.mark.parametrize("alphabet", ["ab", "etaoin", "0123456789", "=-_.*", " \n", "語言éぁ"])
+def test_long_random_pieces_get_the_ids_of_the_library(agree, alphabet):
+    generator = random.Random(2)
+    assert agree(*("".join(generator.choices(alphabet, k=size)) for size in (256, 257, 20_000)))
+
+
 def test_the_report_equals_the_library(spark, sample_dir, library):
     def expected(row):
         ids = library.encode(row["text"], add_special_tokens=False).ids

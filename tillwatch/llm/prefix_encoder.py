@@ -7,8 +7,9 @@ the tokens that are suffixes of each prefix, and the stored last tokens, followe
 encoding. No merge is ever applied.
 """
 
+import math
 from collections.abc import Mapping
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from tillwatch.llm.vocabularies import MergeVocabulary
 _ABSENT = -1
 # Pieces advance together up to this length. The few that are longer are finished one by one.
 _LOCKSTEP_BYTES = 256
-_REMEMBERED_PAIRS = 500_000
+_REMEMBERED_PAIRS = 50_000
 _FEWEST_WORTH_HASHING = 500
 
 
@@ -75,16 +76,14 @@ class PrefixEncoder:
                 ends = ends[~self.are_compatible(last_tokens[ends - lengths[tokens]], tokens)]
                 last_tokens[ends] = shorter[last_tokens[ends]]
 
-        @lru_cache(_REMEMBERED_PAIRS)
-        def fit(left: int, right: int) -> bool:
-            return self.are_compatible(np.array([left]), np.array([right]))[0]
-
         for piece in np.flatnonzero(sizes > _LOCKSTEP_BYTES):
-            for end in range(starts[piece] + _LOCKSTEP_BYTES, offsets[piece + 1]):
-                while (before := end - lengths[last_tokens[end]]) >= starts[piece]:
-                    if fit(last_tokens[before], last_tokens[end]):
-                        break
-                    last_tokens[end] = shorter[last_tokens[end]]
+            self._long_pieces.settle(last_tokens[starts[piece] : offsets[piece + 1]].data)
+
+    @cached_property
+    def _long_pieces(self) -> "_LongPieces":
+        origins = np.column_stack([self._ranks, self._heads, self._tails]).tolist()
+        lengths, shorter = self._lengths.tolist(), self._suffixes.shorter.tolist()
+        return _LongPieces(lengths, shorter, origins, self._pair_ranks.to_dict())
 
     def _merge_across(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether parts of two neighbouring tokens would merge before both are complete.
@@ -104,6 +103,40 @@ class PrefixEncoder:
         return crossed
 
 
+class _LongPieces:
+    """The same steps for one prefix at a time, on plain numbers, since arrays of one are slow."""
+
+    def __init__(
+        self,
+        lengths: list[int],
+        shorter: list[int],
+        origins: list[list[int]],
+        pair_ranks: Mapping[tuple[int, int], int],
+    ):
+        self._lengths, self._shorter = lengths, shorter
+        self._origins, self._pair_ranks = origins, pair_ranks
+        self._fit = lru_cache(_REMEMBERED_PAIRS)(self._are_compatible)
+
+    def settle(self, last_tokens: memoryview) -> None:
+        """Finish one piece in place, from where the lockstep left it."""
+        lengths, shorter, fit = self._lengths, self._shorter, self._fit
+        for end in range(_LOCKSTEP_BYTES, len(last_tokens)):
+            token = last_tokens[end]
+            while lengths[token] <= end and not fit(last_tokens[end - lengths[token]], token):
+                token = shorter[token]
+            last_tokens[end] = token
+
+    def _are_compatible(self, left: int, right: int) -> bool:
+        deadline = math.inf
+        while deadline >= 0:
+            if 0 <= self._pair_ranks.get((left, right), _ABSENT) <= deadline:
+                return False
+            (left_rank, _, tail), (right_rank, head, _) = self._origins[left], self._origins[right]
+            left, right = (tail, right) if left_rank > right_rank else (left, head)
+            deadline = max(left_rank - 1, right_rank)
+        return True
+
+
 class _SuffixAutomaton:
     """Recognises the tokens that are suffixes of a string, which it reads from the end.
 
@@ -145,6 +178,10 @@ class _PairTable:
         self._index = pd.Index(self._keys)
         self._values = np.array([*values, _ABSENT])
 
+    def to_dict(self) -> dict[tuple[int, int], int]:
+        pairs = (divmod(key, 1 << 32) for key in self._keys[:-1].tolist())
+        return dict(zip(pairs, self._values[:-1].tolist(), strict=True))
+
     def get(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left << 32 | right
         if len(keys) >= _FEWEST_WORTH_HASHING:
