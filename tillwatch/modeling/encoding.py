@@ -19,7 +19,8 @@ POSITION_COLUMNS = {
 }
 CATEGORY_COLUMNS = tuple(POSITION_COLUMNS)
 
-MAX_INDICATOR_COLUMNS = 2000
+# Spark's CSV reader refuses files much wider than this.
+MAX_INDICATOR_COLUMNS = 20_000
 
 
 def fit_levels(
@@ -72,13 +73,7 @@ def to_indicator_columns(
     return df.select(*(quoted(name) for name in df.columns if name not in columns), *flags)
 
 
-def category_of(indicator: str, columns: Sequence[str] = CATEGORY_COLUMNS) -> str | None:
-    """The longest of `columns` that an indicator's name begins with; None for any other name."""
-    return max((c for c in columns if indicator.startswith(f"{c}_")), key=len, default=None)
-
-
-def raised_indicator(flags: Mapping[str, Column], category: str) -> Column:
-    """The name of the category's indicator that is 1 among the named `flags`; null if none is."""
-    names = [name for name in flags if category_of(name) == category]
-    raised = (F.when(flags[name].cast("int") == 1, name) for name in names)
+def raised_indicator(flags: Mapping[str, Column]) -> Column:
+    """The name of the indicator that is 1 among one category's `flags`; null if none is."""
+    raised = (F.when(flag.cast("int") == 1, name) for name, flag in flags.items())
     return F.coalesce(*raised, F.lit(None).cast("string"))
