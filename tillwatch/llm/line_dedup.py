@@ -1,9 +1,8 @@
-"""Removing repeated runs of lines by content-defined chunking, with built-in Spark functions only.
+"""Removing repeated runs of lines by overlapping chunks, with built-in Spark functions only.
 
-A rolling hash over the lines' hashes gives each gap between two lines a value, and texts are cut at
-the gaps whose value is lower than that of their neighbours. Cuts thus depend on nearby lines alone,
-and a block that many documents share is cut alike wherever it stands. Chunks are then grouped by
-their bytes, and only the first of each group is kept.
+A window rolls over each text, and a chunk starts at every line. Chunks thus depend on their own
+lines alone, and they cover a shared block from end to end, however short it is and wherever it
+stands. They are grouped by their bytes, and all but the first of each group are removed.
 
 The grouping keeps one minimum per chunk and task, so a chunk in every document costs no more than
 any other.
@@ -14,108 +13,81 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.rows import once, row_key, spare_name, store, whole_text, with_findings
 
-WINDOW = 2
-RADIUS = 1
 MIN_LINES = 2
 
 
-def dedup_lines(
-    docs: DataFrame, window: int = WINDOW, radius: int = RADIUS, min_lines: int = MIN_LINES
-) -> DataFrame:
-    """Remove from `text` each chunk that occurs earlier; add `n_lines` and `n_removed_lines`.
+def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+    """Remove from `text` each run of lines that occurs earlier; add `n_lines`, `n_removed_lines`.
 
-    Lines end at line feeds. The rolling hash spans `window` lines, and a cut must undercut `radius`
-    gaps on either side, which gives chunks of over `radius` lines and of 2 * `radius` + 1 on
-    average. A chunk with fewer than `min_lines` lines that are not blank always stays. So do the
-    few lines at the ends of a shared block that form a chunk with their own document's text.
+    Lines end at line feeds. A run has at least `min_lines` lines that are not blank, so a single
+    repeated line stays.
 
-    Earlier means a smaller id, or an earlier line of the same document; a null id comes last.
+    Earlier means a smaller id, or an earlier start in the same document; a null id comes last.
     Repeated rows do not count against each other. A null text stays null, and like an empty one
     it has no lines. A text of which nothing is left becomes empty.
     """
-    return with_findings(docs, row_key(), _kept_chunks(docs, window, radius, min_lines), _rebuild)
+    kept, count = spare_name(docs, "kept"), F.size(_lines()).cast("long")
+    outcome = {"text": _text_of(kept), "n_lines": count, "n_removed_lines": count - F.size(kept)}
+    return _with_kept_lines(docs, kept, min_lines).withColumns(outcome).drop(kept)
 
 
-def drop_repeated_lines(
-    docs: DataFrame, window: int = WINDOW, radius: int = RADIUS, min_lines: int = MIN_LINES
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """Like `dedup_lines`, but without the counts and without the documents that lose every line."""
-    survives = spare_name(docs, "survives")
+    kept = spare_name(docs, "kept")
+    survives = (whole_text() == "") | (F.size(kept) > 0)
+    survivors = _with_kept_lines(docs, kept, min_lines).where(survives)
+    return survivors.withColumn("text", _text_of(kept)).drop(kept)
 
-    def outcome(kept: Column) -> dict[str, Column]:
-        return {"text": _rebuild(kept)["text"], survives: kept.isNotNull() | (whole_text() == "")}
 
-    kept = _kept_chunks(docs, window, radius, min_lines)
-    return with_findings(docs, row_key(), kept, outcome).where(survives).drop(survives)
+def _with_kept_lines(docs: DataFrame, name: str, min_lines: int) -> DataFrame:
+    """Add the column `name`, an array of the lines that stay."""
 
+    def outcome(firsts: Column) -> dict[str, Column]:
+        numbers = F.coalesce(firsts["numbers"], F.array())
+        return {name: once(_lines(), lambda lines: _kept_lines(lines, numbers, min_lines))}
+
+    return with_findings(docs, row_key(), _first_chunks(docs, min_lines), outcome)
+
+
+def _first_chunks(docs: DataFrame, min_lines: int) -> DataFrame:
+    """A stored table of the `numbers` of each document's chunks that occur nowhere earlier."""
+
+    def spelled(lines: Column) -> Column:
+        return F.transform(
+            _range(F.size(lines) - min_lines + 1),
+            lambda at: F.concat_ws("\n", *(lines[at + step] for step in range(min_lines))),
+        )
 
-def _kept_chunks(docs: DataFrame, window: int, radius: int, min_lines: int) -> DataFrame:
-    """A stored table of the `chunks` that stay in each document, if any do."""
     lined = docs.select(row_key().alias("key"), _lines().alias("lines"))
-    bounds = lined.select("*", F.inline(_chunk_bounds(F.col("lines"), window, radius)))
-    lines = F.slice("lines", F.col("first") + 1, F.col("length"))
-    is_slight = F.size(F.filter(lines, lambda line: line.rlike(r"\S"))) < min_lines
-    place = F.struct("key", "first", "length")
-    chunks = bounds.select(
-        F.array_join(lines, "\n").cast("binary").alias("bytes"),
-        F.when(is_slight, place).alias("exempt_at"),
-        place.alias("place"),
+    chunks = lined.select("key", F.posexplode(spelled(F.col("lines"))).alias("number", "chunk"))
+    placed = chunks.select(
+        F.col("chunk").cast("binary").alias("bytes"), F.struct("key", "number").alias("place")
     )
     # The hash only speeds up sorting. Chunks are equal if their bytes are.
-    firsts = chunks.groupBy(F.xxhash64("bytes"), "bytes", "exempt_at").agg(
-        F.min("place").alias("place")
-    )
-    kept = firsts.groupBy("place.key").agg(
-        F.sort_array(F.collect_list(F.struct("place.first", "place.length"))).alias("chunks"),
-        F.sum("place.length").alias("n_kept"),
-    )
-    return store(kept)
-
-
-def _lines() -> Column:
-    return F.when(whole_text() == "", F.array()).otherwise(F.split("text", "\n"))
+    firsts = placed.groupBy(F.xxhash64("bytes"), "bytes").agg(F.min("place").alias("place"))
+    numbers = F.sort_array(F.collect_list("place.number")).alias("numbers")
+    return store(firsts.groupBy("place.key").agg(numbers))
 
 
-def _chunk_bounds(lines: Column, window: int, radius: int) -> Column:
-    """The `first` line and the `length` of each chunk. Gap i lies before line i."""
-    count = F.size(lines)
+def _kept_lines(lines: Column, firsts: Column, min_lines: int) -> Column:
+    """The lines that lie in no chunk other than those numbered in `firsts`."""
+    later = F.array_except(_range(F.size(lines) - min_lines + 1), firsts)
+    spans = F.transform(later, lambda at: F.sequence(at, at + min_lines - 1))
+    removed = F.flatten(F.filter(spans, lambda s: F.forall(s, lambda at: _is_filled(lines[at]))))
+    return F.transform(F.array_except(_range(F.size(lines)), removed), lambda at: lines[at])
 
-    def roll(hashes: Column) -> Column:
-        return F.transform(
-            hashes,
-            lambda _, gap: F.xxhash64(
-                F.slice(hashes, F.greatest(gap - window // 2, F.lit(0)) + 1, window)
-            ),
-        )
 
-    def cut(values: Column) -> Column:
-        def is_cut(gap: Column) -> Column:
-            nearby = [F.get(values, gap + step) for step in range(-radius, radius + 1) if step]
-            is_inner = (gap > radius) & (gap < count - radius)
-            return gap.isin(0, count) | (is_inner & (F.get(values, gap) < F.least(*nearby)))
+def _lines() -> Column:
+    return F.when(whole_text() == "", F.array()).otherwise(F.split("text", "\n"))
 
-        return F.filter(F.sequence(F.lit(0), count), is_cut)
 
-    def between(cuts: Column) -> Column:
-        return F.transform(
-            F.slice(cuts, 2, F.size(cuts)),
-            lambda end, at: F.struct(cuts[at].alias("first"), (end - cuts[at]).alias("length")),
-        )
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"\S")
 
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    return once(once(once(hashes, roll), cut), between)
 
+def _range(count: Column) -> Column:
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
-def _rebuild(kept: Column) -> dict[str, Column]:
-    def kept_lines(lines: Column) -> Column:
-        chunks = F.transform(kept["chunks"], lambda c: F.slice(lines, c["first"] + 1, c["length"]))
-        return F.array_join(F.flatten(chunks), "\n")
 
-    count = F.size(_lines()).cast("long")
-    removed = count - F.coalesce(kept["n_kept"], F.lit(0))
-    shortened = F.coalesce(once(_lines(), kept_lines), F.lit(""))
-    return {
-        "text": F.when(removed > 0, shortened).otherwise(F.col("text")),
-        "n_lines": count,
-        "n_removed_lines": removed,
-    }
+def _text_of(lines: str) -> Column:
+    return F.when(F.col("text").isNotNull(), F.array_join(lines, "\n"))
