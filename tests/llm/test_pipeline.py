@@ -63,5 +63,16 @@ def test_a_whole_run_gives_the_tokens_of_what_stays(spark, data_folder):
     assert {row.doc_id: row.token_ids for row in rows} == expected
 
 
+def test_paragraphs_parted_by_blank_lines_are_encoded_once(spark, data_folder):
+    spaced, before, after = BLOCK.replace("\n", "\n\n"), prose(60, 302), prose(60, 303)
+    planted = {300: spaced, 301: spaced, 302: f"{before}\n\n{spaced}\n\n{after}"}
+    folder = data_folder([*CLEAN.items(), *planted.items()])
+    library = Tokenizer.from_file(str(tokenizer_file(MERGES_FILE)))
+    staying = {**CLEAN, 300: spaced, 302: f"{before}\n\n{after}"}
+    expected = {number: library.encode(text).ids for number, text in staying.items()}
+    rows = corpus_pipeline.run(spark, folder).collect()
+    assert {row.doc_id: row.token_ids for row in rows} == expected
+
+
 def test_no_documents_give_no_tokens(spark, data_folder):
     assert corpus_pipeline.run(spark, data_folder([])).collect() == []

@@ -1,8 +1,8 @@
 """Removing repeated runs of lines by overlapping chunks, with built-in Spark functions only.
 
-A window rolls over each text, and a chunk starts at every line. Chunks thus depend on their own
-lines alone, and they cover a shared block from end to end, however short it is and wherever it
-stands. They are grouped by their bytes, and all but the first of each group are removed.
+A window rolls over the lines that are not blank, and a chunk starts at each. Chunks thus depend on
+their own lines alone, and they cover a shared block from end to end, however short it is and
+wherever it stands. They are grouped by their bytes, and all but the first of a group are removed.
 
 The grouping keeps one minimum per chunk and task, so a chunk in every document costs no more than
 any other.
@@ -20,7 +20,8 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """Remove from `text` each run of lines that occurs earlier; add `n_lines`, `n_removed_lines`.
 
     Lines end at line feeds. A run has at least `min_lines` lines that are not blank, so a single
-    repeated line stays.
+    repeated line stays. Blank lines are not compared. They stay or go with the line before them,
+    or at the start of a text with the line after them.
 
     Earlier means a smaller id, or an earlier start in the same document; a null id comes last.
     Repeated rows do not count against each other. A null text stays null, and like an empty one
@@ -58,7 +59,7 @@ def _first_chunks(docs: DataFrame, min_lines: int) -> DataFrame:
             lambda at: F.concat_ws("\n", *(lines[at + step] for step in range(min_lines))),
         )
 
-    lined = docs.select(row_key().alias("key"), _lines().alias("lines"))
+    lined = docs.select(row_key().alias("key"), F.filter(_lines(), _is_filled).alias("lines"))
     chunks = lined.select("key", F.posexplode(spelled(F.col("lines"))).alias("number", "chunk"))
     placed = chunks.select(
         F.col("chunk").cast("binary").alias("bytes"), F.struct("key", "number").alias("place")
@@ -71,10 +72,17 @@ def _first_chunks(docs: DataFrame, min_lines: int) -> DataFrame:
 
 def _kept_lines(lines: Column, firsts: Column, min_lines: int) -> Column:
     """The lines that lie in no chunk other than those numbered in `firsts`."""
-    later = F.array_except(_range(F.size(lines) - min_lines + 1), firsts)
-    spans = F.transform(later, lambda at: F.sequence(at, at + min_lines - 1))
-    removed = F.flatten(F.filter(spans, lambda s: F.forall(s, lambda at: _is_filled(lines[at]))))
-    return F.transform(F.array_except(_range(F.size(lines)), removed), lambda at: lines[at])
+    count = F.size(lines)
+
+    def repeated(bounds: Column) -> Column:
+        later = F.array_except(_range(F.size(bounds) - min_lines), firsts)
+        spans = F.transform(later, lambda at: F.sequence(bounds[at], bounds[at + min_lines] - 1))
+        return F.flatten(spans)
+
+    filled = F.filter(_range(count), lambda at: _is_filled(lines[at]))
+    starts = F.transform(filled, lambda at, number: F.when(number > 0, at).otherwise(0))
+    removed = once(F.concat(starts, F.array(count)), repeated)
+    return F.transform(F.array_except(_range(count), removed), lambda at: lines[at])
 
 
 def _lines() -> Column:
