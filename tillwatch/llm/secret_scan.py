@@ -2,7 +2,8 @@
 
 A BPE vocabulary covers words and identifiers with three or more characters a token, but needs a
 token for every one or two characters of a random string. Digests and machine-made identifiers are
-just as random without being secret, so they are set aside before that test.
+just as random without being secret, so they are set aside before that test. Words beside a key, as
+in a path, would hide it in the average, so the parts of a run are also tested without them.
 
 Each text is scanned by itself, without a shuffle. Only the vocabulary is broadcast.
 """
@@ -11,6 +12,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,7 +25,7 @@ from tillwatch.llm.tasks import column_function, share
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "random")
 MAX_CHARS_PER_TOKEN = 1.8
-MIN_LENGTH = 20
+MIN_LENGTH = 12
 
 # An assignment to a credential's name, an access key id, and a long hexadecimal string.
 _ASSIGNMENT = (
@@ -50,14 +52,17 @@ _KNOWN_PUBLIC = re.compile(
     """,
     re.VERBOSE | re.IGNORECASE | re.ASCII,
 )
-_DIGEST_LABEL = re.compile(
-    r"\b(md5|sha-?\d+|h1|checksum|digest|etag|commit|integrity)(sum)?\W{1,4}\Z",
-    re.IGNORECASE | re.ASCII,
-)
+_DIGEST_NAME = r"\b(md5|sha-?\d+|h1|checksum|digest|etag|commit|integrity)(sum)?\W{1,4}"
+_DIGEST_LABEL = re.compile(rf"{_DIGEST_NAME}\Z", re.IGNORECASE | re.ASCII)
+_PUBLIC = re.compile(rf"{_KNOWN_PUBLIC.pattern}|{_DIGEST_NAME}[a-z0-9]+", _KNOWN_PUBLIC.flags)
 _LONGEST_DIGEST_LABEL = 16
 # Capitals and other languages tokenize badly too, but unlike random letters they can be spoken.
 _UNSPEAKABLE = re.compile(r"[0-9]|[a-z][A-Z]|(?i:[b-df-hj-np-tv-xz]{6})", re.ASCII)
+# Compounds pile up consonants too, and in so few plain letters nothing tells them from a key.
+_SHORT_PLAIN_WORD = re.compile(r"[A-Za-z][a-z]{,14}")
 _FEWEST_DISTINCT_CHARACTERS = 8
+_PART = re.compile(r"[A-Za-z0-9]+")
+_SHORTEST_WORD = 3
 
 _FINDING = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
@@ -72,7 +77,9 @@ def scan_secrets(
 
     The kinds 'assign', 'access' and 'hex' are the leftmost non-overlapping matches of their
     patterns. The kind 'random' is a run of at least `min_length` key characters that lies within no
-    such match and has at most `max_chars_per_token`. Findings are ordered by start, then by kind.
+    such match and has at most `max_chars_per_token`. If a run has more, the same test applies to
+    each stretch between its words, and failing that to each part between '+', '/', '_' and '-'.
+    Findings are ordered by start, then by kind.
 
     A null or empty text has none. Ids and repeated rows play no part.
     """
@@ -104,25 +111,57 @@ class Scanner:
                 if kind == "assign":
                     matches = (m for m in matches if len(m[2]) >= _SHORTEST_ASSIGNED_VALUE)
                 elif kind == "random":
-                    matches = filter(self._is_random, _outside(matches, found[row]))
+                    runs = _outside(matches, found[row])
+                    matches = _outside((m for run in runs for m in self._keys(run)), found[row])
                 found[row] += [(kind, *match.span()) for match in matches]
         return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
-    def _is_random(self, candidate: re.Match) -> bool:
-        start = candidate.start()
-        if _DIGEST_LABEL.search(candidate.string, max(0, start - _LONGEST_DIGEST_LABEL), start):
+    def _keys(self, run: re.Match) -> Iterator[re.Match]:
+        """The run if it is random, or else the random strings within it."""
+        if not _UNSPEAKABLE.search(run[0]) or _is_labelled_digest(run):
+            return
+        if self._is_random(run):
+            yield run
+            return
+        private = _PUBLIC.sub(lambda public: " " * len(public[0]), run[0])
+        for is_word, neighbours in groupby(_PART.finditer(private), self._is_word):
+            if not is_word:
+                parts = list(neighbours)
+                if stretch := self._key_between(run, parts[0], parts[-1]):
+                    yield stretch
+                else:
+                    yield from filter(None, (self._key_between(run, part, part) for part in parts))
+
+    def _key_between(self, run: re.Match, first: re.Match, last: re.Match) -> re.Match | None:
+        """The parts `first` to `last` of the run, with their padding, if they are random."""
+        start, end = run.start() + first.start(), run.start() + last.end()
+        if run.string.startswith("=", end):
+            end = run.end()
+        candidate = self._patterns["random"].fullmatch(run.string, start, end)
+        return candidate if candidate and self._is_random(candidate) else None
+
+    def _is_word(self, part: re.Match) -> bool:
+        if len(part[0]) < _SHORTEST_WORD or _UNSPEAKABLE.search(part[0]):
             return False
-        rest = _KNOWN_PUBLIC.sub("", candidate[0])
-        parts = re.findall(r"[A-Za-z0-9]+", rest)
+        return len(part[0]) > self.max_chars_per_token * len(self.encoding.encode_ordinary(part[0]))
+
+    def _is_random(self, candidate: re.Match) -> bool:
+        rest = _PUBLIC.sub("", candidate[0])
+        parts = _PART.findall(rest)
         letters = "".join(parts)
         if len(rest) < self.min_length or len(set(letters)) < _FEWEST_DISTINCT_CHARACTERS:
             return False
-        if not _UNSPEAKABLE.search(rest):
+        if not _UNSPEAKABLE.search(rest) or _SHORT_PLAIN_WORD.fullmatch(rest):
             return False
         tokens = sum(len(self.encoding.encode_ordinary(part)) for part in parts)
         return len(letters) <= self.max_chars_per_token * tokens
 
 
+def _is_labelled_digest(candidate: re.Match) -> bool:
+    text, start = candidate.string, candidate.start()
+    return bool(_DIGEST_LABEL.search(text, max(0, start - _LONGEST_DIGEST_LABEL), start))
+
+
 def _outside(matches: Iterator[re.Match], spans: list[tuple[str, int, int]]) -> Iterator[re.Match]:
     """The matches that do not lie within one of the spans."""
     pending = sorted(((start, end) for _, start, end in spans), reverse=True)
