@@ -64,6 +64,30 @@ def test_case_and_punctuation_hide_nothing_and_a_short_quotation_is_no_leak(spar
     assert by_id(found, "leaks") == {0: [(1.0, 0, 24, 54)], 1: []}
 
 
+def test_items_too_short_for_a_seed_match_word_for_word(spark):
+    items = [["Kilomu"], ["bade", "nape"], ["?"], ["riso", "tuva", "wean"]]
+    texts = ["a KILOMU!", "so Bade, nape", "nape bade kilomus", "bade and nape", "riso tuva wean"]
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, items))
+    expected = [[(1.0, 0, 1, 2)], [(1.0, 1, 1, 3)], [], [], [(1.0, 3, 0, 3)]]
+    assert by_id(found, "leaks") == dict(enumerate(expected))
+
+
+def test_items_in_scripts_without_spaces_are_found_and_their_stock_phrases_are_no_leaks(spark):
+    # These questions are made up for the test.
+    items = [
+        "小镇东边的石桥一共有多少个桥洞",
+        "次のうち正しいものはどれですか。村の東にある古い石橋が造られた年と長さを答えなさい",
+        "สะพานหินทางตะวันออกของเมืองยาวกี่เมตร",
+    ]
+    texts = [f"请问{items[0]}呢", f"問題{items[1]}ね", f"ถาม{items[2]}นะ"]
+    texts += [items[0].replace("石", "木"), "猫について次のうち正しいものはどれですか"]
+    questions = benchmark(spark, [[item] for item in items])
+    leaks = by_id(find_contamination(documents(spark, enumerate(texts)), questions), "leaks")
+    assert leaks[0] == [(1.0, 0, 2, 17)]
+    scores = [[(leak.item_id, leak.score) for leak in leaks[at]] for at in range(1, 5)]
+    assert scores == [[(1, 1.0)], [(2, 1.0)], [(0, 0.9)], []]
+
+
 def test_an_item_in_most_documents_is_still_found(spark):
     item = words(30, 1)
     texts = [" ".join(edit(item, 6, 0) + words(5, at)) for at in range(2, 200)]

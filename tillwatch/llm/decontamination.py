@@ -1,7 +1,8 @@
 """Finding benchmark items in training documents, even edited ones, by seeding and aligning.
 
 The rare word n-grams of the items are the seeds. Every n-gram of the corpus is joined to them, each
-hit cuts out the passage in which the item would lie, and Smith-Waterman alignment scores it.
+hit cuts out the passage in which the item would lie, and Smith-Waterman alignment scores it. An
+item too short for an n-gram has its whole word sequence as its seed.
 
 An n-gram is rare if the corpus's word frequencies make it unlikely by chance. Its own count would
 mislead: the more often an item has leaked, the commoner its n-grams are.
@@ -30,6 +31,18 @@ _RARE_ITEMS = 8
 # Passages start and end on this grid, so that the hits of one copy ask for one passage.
 _GRID_WORDS = 16
 
+# Scripts without spaces: Han, kana, Bopomofo and Yi, whose signs are syllables; and Thai, Lao,
+# Burmese, Khmer, Tai, Balinese and Javanese, whose signs are letters.
+_SYLLABIC = (
+    r"\u3005-\u312f\u31a0-\u31ff\u3400-\ua4cf\uf900-\ufaff\uff66-\uff9f"
+    r"\x{1aff0}-\x{1b16f}\x{20000}-\x{3ffff}"
+)
+_ALPHABETIC = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u1b7f\ua980-\uaadf"
+_WORD = rf"[0-9a-z[\p{{L}}\p{{N}}&&[^{_SYLLABIC}{_ALPHABETIC}]]]+|[\p{{L}}\p{{N}}]"
+
+# Roughly how many of their signs say as much as one spaced word.
+_SIGNS_PER_WORD = {_SYLLABIC: 2, _ALPHABETIC: 3}
+
 _ALIGNMENT = pa.struct([(name, pa.int64()) for name in Alignment._fields])
 
 
@@ -46,24 +59,30 @@ def find_contamination(
 
     A leak has its `score`, which is 1 for the whole item word for word, its `item_id`, and its
     `first_word` and `end_word` (from 0, end exclusive); the best comes first. Words are runs of
-    letters and digits in lower case. An aligned word counts one, and an edit takes a half away. A
-    copy must count `min_share` of the item's words, but `min_words` at least, or all of a shorter
-    item; `enough_words` always suffice. `block_seeds` bounds a broadcast, not the result.
-
-    Items of fewer than `seed_words` words, null ones too, never match, and neither do null or empty
-    texts. Null and repeated ids play no part; repeated rows each get their leaks.
+    letters and digits in lower case, or single characters in a script without spaces. An aligned
+    word counts one, and an edit takes a half away. A copy must count `min_share` of the item's
+    words, but `min_words` at least, or all of a shorter item. `enough_words` always suffice, or the
+    unspaced characters that say as much. `block_seeds` bounds a broadcast, not the result.
+
+    Items of fewer than `seed_words` words match only word for word. Items and texts without words,
+    null ones too, never match. Null and repeated ids play no part; repeated rows each get their
+    leaks.
     """
+    length = F.size("words")
     with scratch_scope(docs.sparkSession) as keep:
-        items = benchmark.select(row_key("item_id").alias("item"), "item_id", _words())
+        items = benchmark.select(row_key("item_id").alias("item"), "item_id", _words(), _stretch())
         items = store(items.distinct())
-        seeds = store(_rare_seeds(docs, items, seed_words))
-        blocks = max(1, math.ceil(seeds.count() / block_seeds))
-        block = F.pmod(F.xxhash64("item", "place"), blocks)
-        hits = (_passages(docs, seeds.where(block == at), seed_words) for at in range(blocks))
+        short = items.where(length.between(1, seed_words - 1))
+        seeds = {seed_words: store(_rare_seeds(docs, items, seed_words))}
+        for (n,) in short.select(length).distinct().collect():
+            seeds[n] = _whole_seeds(short, n)
+        hits = (
+            _passages(docs, block, n) for n in seeds for block in _blocks(seeds[n], block_seeds)
+        )
         passages = reduce(DataFrame.unionByName, hits).distinct()
 
-        length = F.size("words")
-        needed = F.least(F.greatest(min_share * length, F.lit(min_words)), F.lit(enough_words))
+        enough = enough_words * F.col("stretch")
+        needed = F.least(F.greatest(min_share * length, F.lit(min_words)), enough)
         needy = items.withColumn("needed", MATCH * F.least(needed, length))
         leaks = keep(store(_leaks(passages.join(needy, "item"))))
     return with_findings(
@@ -84,7 +103,18 @@ def _words() -> Column:
 
 
 def _spelled_words() -> Column:
-    return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
+
+
+def _stretch() -> Column:
+    """How many of the text's words say as much as one spaced word."""
+
+    def worth(word: Column) -> Column:
+        parts = (F.when(word.rlike(f"[{signs}]"), 1 / n) for signs, n in _SIGNS_PER_WORD.items())
+        return F.coalesce(*parts, F.lit(1.0))
+
+    total = F.aggregate(_spelled_words(), F.lit(0.0), lambda so_far, word: so_far + worth(word))
+    return F.try_divide(F.size(_spelled_words()), total).alias("stretch")
 
 
 def _grams(df: DataFrame, n: int) -> DataFrame:
@@ -123,6 +153,19 @@ def _rare_seeds(docs: DataFrame, items: DataFrame, n: int) -> DataFrame:
     return ranked.where(is_rare | (F.col("rank") <= 0.5)).select("gram", "item", "place", "length")
 
 
+def _whole_seeds(items: DataFrame, n: int) -> DataFrame:
+    """The one n-gram of each item of exactly n words."""
+    grams = _grams(items.where(F.size("words") == n), n)
+    return grams.select("gram", "item", F.col("start").alias("place"), F.lit(n).alias("length"))
+
+
+def _blocks(seeds: DataFrame, size: int) -> list[DataFrame]:
+    """The seeds in at least one block, each of about `size` at most."""
+    blocks = max(1, math.ceil(seeds.count() / size))
+    block = F.pmod(F.xxhash64("item", "place"), blocks)
+    return [seeds.where(block == at) for at in range(blocks)]
+
+
 def _passages(docs: DataFrame, seeds: DataFrame, n: int) -> DataFrame:
     """For each hit, the words in which the item would lie, with room for half as many again."""
     hits = _grams(docs.select(row_key().alias("key"), _words()), n).join(F.broadcast(seeds), "gram")
