@@ -1,73 +1,103 @@
 """Streams that match reports with payments, whichever of the two arrives first."""
 
-from pyspark.sql import DataFrame
+from typing import ClassVar
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwatch.features.merchants import KNOWN_FRAUDS
 from tillwatch.functions.times import hours_between
-from tillwatch.sources.schemas import REPORTS
+from tillwatch.operators.joins import attach
+from tillwatch.sources.commit_table import CommitTable
+from tillwatch.sources.filesystem import list_names
+from tillwatch.sources.schemas import PAYMENT_ORDER, PAYMENTS, REPORTS
 from tillwatch.sources.scratch import materialize
-from tillwatch.streaming.base import AppendingStream, MergingStream
-
-# The join state of one event_id is spread this many ways. Checkpoints depend on the number.
-_SALTS = 32
+from tillwatch.streaming.base import MergingStream
 
 _COUNTS = (KNOWN_FRAUDS, "merchant_transaction_count")
 
 
-class ConfirmedFrauds(AppendingStream):
+class _MatchingStream(MergingStream):
+    """Payments and distinct reports, kept in two tables and joined batch by batch.
+
+    A report may come at any time, so no payment can ever be forgotten. A join of streams would put
+    each of them into the state store, row by row, although hardly any is ever reported.
+    """
+
+    payment_columns: ClassVar[tuple[str, ...]]
+    report_columns: ClassVar[tuple[str, ...]]
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        if list_names(spark, f"{folder}/checkpoint/state", "*"):
+            raise ValueError(f"{folder} keeps its history as join state. Backfill a new folder.")
+        paid = StructType([PAYMENTS[name] for name in self.payment_columns])
+        reported = StructType([REPORTS[name] for name in self.report_columns])
+        self._payments = CommitTable(spark, f"{folder}/payments", paid)
+        self._reports = CommitTable(spark, f"{folder}/reports", reported)
+
+    def transform(self, payments: DataFrame, reports: DataFrame) -> DataFrame:
+        """Both kinds of rows; the reports are those with a `reported_time`."""
+        complete = reports.select(*REPORTS.names).dropna()
+        return payments.select(*self.payment_columns).unionByName(
+            complete, allowMissingColumns=True
+        )
+
+    def _new_matches(self, label: str, batch: DataFrame) -> DataFrame:
+        """Store the batch, and give the pairs of payment and report that it completes."""
+        self._payments.commit(label, batch.where("reported_time IS NULL"))
+        if not self._reports.has(label):
+            reports = batch.where("reported_time IS NOT NULL").select(*self.report_columns)
+            unseen = self._reports.lacking(reports.distinct(), self.report_columns)
+            self._reports.commit(label, unseen)
+        matches = _match(self._payments.rows_of(label), self._reports.read())
+        new_reports = self._reports.rows_of(label)
+        if new_reports.isEmpty():
+            return matches
+        return matches.union(_match(self._payments.read(before=label), new_reports))
+
+
+class ConfirmedFrauds(_MatchingStream):
     """One row per payment and distinct report of it, with the hours between the two."""
 
     schema = """
         ingest_seq bigint, reported_time timestamp, event_id string, account_number string,
         merchant_id string, transaction_amount decimal(18,2), delay_hours double
     """
+    payment_columns = (*PAYMENT_ORDER, "account_number", "merchant_id", "transaction_amount")
+    report_columns = tuple(REPORTS.names)
 
-    def transform(self, payments: DataFrame, reports: DataFrame) -> DataFrame:
-        distinct = reports.select(*REPORTS.names).dropna().dropDuplicates()
-        return _match(payments, distinct).select(
-            "ingest_seq",
-            "reported_time",
-            "event_id",
-            "account_number",
-            "merchant_id",
-            "transaction_amount",
-            hours_between("transaction_time", "reported_time").alias("delay_hours"),
-        )
-
+    def merge(self, label: str, batch: DataFrame) -> None:
+        delay = hours_between("transaction_time", "reported_time")
+        self.table.commit(label, self._new_matches(label, batch).withColumn("delay_hours", delay))
 
-class MerchantRisk(MergingStream):
-    """Every merchant's payments, frauds and their ratio so far.
 
-    Spark cannot update an aggregate behind a join of streams, so the stream emits increments and
-    each batch adds them to the stored counts.
-    """
+class MerchantRisk(_MatchingStream):
+    """Every merchant's payments, frauds and their ratio so far; each batch adds to the counts."""
 
     schema = f"""
         merchant_id string, {KNOWN_FRAUDS} bigint, merchant_transaction_count bigint,
         merchant_risk_score double
     """
     key = ("merchant_id",)
+    payment_columns = ("event_id", "merchant_id")
+    report_columns = ("event_id",)
 
     def transform(self, payments: DataFrame, reports: DataFrame) -> DataFrame:
-        payments = payments.where("merchant_id IS NOT NULL")
-        reported = reports.dropna(subset=REPORTS.names).select("event_id").dropDuplicates()
-        frauds = _match(payments, reported).selectExpr("merchant_id", "1L", "0L")
-        volume = payments.selectExpr("merchant_id", "0L", "1L")
-        return frauds.union(volume).toDF("merchant_id", *_COUNTS)
+        return super().transform(payments.where("merchant_id IS NOT NULL"), reports)
 
     def merge(self, label: str, batch: DataFrame) -> None:
         def summed(counts: DataFrame) -> DataFrame:
             return counts.groupBy("merchant_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
-        increments = materialize(summed(batch))
+        frauds = self._new_matches(label, batch).selectExpr("merchant_id", "1L", "0L")
+        volume = self._payments.rows_of(label).selectExpr("merchant_id", "0L", "1L")
+        increments = materialize(summed(frauds.union(volume).toDF("merchant_id", *_COUNTS)))
         stored = self.table.matching(increments, self.key).drop("merchant_risk_score")
         totals = summed(stored.unionByName(increments))
         self.table.commit(label, totals.withColumn("merchant_risk_score", F.try_divide(*_COUNTS)))
 
 
 def _match(payments: DataFrame, reports: DataFrame) -> DataFrame:
-    """Join on `event_id`. The few reports are copied, so that no id's payments share one task."""
-    salted = payments.withColumn("_salt", F.expr(f"int(pmod(xxhash64(ingest_seq), {_SALTS}))"))
-    copied = reports.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-    return salted.join(copied, ["event_id", "_salt"])
+    return attach(payments, reports, ["event_id"], "inner")
