@@ -36,3 +36,9 @@ def test_a_folder_whose_history_is_join_state_is_refused(spark, tmp_path):
     (tmp_path / "checkpoint/state/0").mkdir(parents=True)
     with pytest.raises(ValueError, match="new folder"):
         frauds.ConfirmedFrauds(spark, str(tmp_path))
+
+
+def test_merchants_are_counted_without_join_state(spark, feeds, tmp_path):
+    result = backfill(frauds.MerchantRisk(spark, str(tmp_path)), **feeds)
+    assert result.collect() == [("m1", 2, 3, 2 / 3)]
+    assert not list(tmp_path.glob("checkpoint/state/*"))
