@@ -56,11 +56,17 @@ class PaymentBursts(MergingStream):
         around_new = _each_hour(new, margin=MIN_PAYMENTS - 1).select(*_HOUR)
         hours = around_new.union(_each_hour(absorbed).select(*_HOUR))
         days = on_days_of(add_day(hours, F.expr("timestamp_seconds(3600 * hour)")))
-        old = materialize(self._cells.matching(hours, _HOUR, days, before=label))
+        # One range per account is far less to join than its hours. Cells that it takes in without
+        # need form runs with nothing new, which are left alone.
+        reach = hours.groupBy("account_number").agg(
+            F.min("hour").alias("since"), F.max("hour").alias("until")
+        )
+        stored = self._cells.read(before=label).where(days)
+        within = attach(stored, reach, ["account_number"], "inner")
+        old = materialize(within.where("hour BETWEEN since AND until").drop("since", "until"))
 
         cells = old.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true"))
-        rebuilt = _runs(cells).where(f"is_new AND payments >= {MIN_PAYMENTS}")
-        self.table.commit(label, add_day(rebuilt, "last_time"), removed=absorbed)
+        self.table.commit(label, add_day(_new_bursts(cells), "last_time"), removed=absorbed)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(DAY)
@@ -115,23 +121,28 @@ def _follows(end: Column | str, start: Column | str) -> Column:
     return F.unix_micros(start) - F.unix_micros(end) <= MICROS_PER_HOUR
 
 
-def _runs(cells: DataFrame) -> DataFrame:
+def _new_bursts(cells: DataFrame) -> DataFrame:
+    """The long enough runs with a new cell. Most runs are short, so they are dropped early."""
     in_order = Window.partitionBy("account_number").orderBy("hour")
+    run = Window.partitionBy("account_number", "start")
     continues = _follows(F.lag("last_time").over(in_order), "first_time")
+    wanted = F.bool_or("is_new").over(run) & (F.sum("payments").over(run) >= MIN_PAYMENTS)
     starts = (
         cells.groupBy(*_HOUR)
-        .agg(*_extent())
+        .agg(*_extent(), F.sum("payments").alias("payments"), F.bool_or("is_new").alias("is_new"))
         .withColumn("opening", F.when(continues, None).otherwise(F.col("first_time")))
-        .select(*_HOUR, F.max("opening").over(in_order).alias("start"))
+        .withColumn("start", F.max("opening").over(in_order))
+        .withColumn("wanted", wanted)
+        .where("wanted")
+        .select(*_HOUR, "start")
     )
     return (
-        attach(cells, starts, _HOUR)
+        attach(cells, starts, _HOUR, "inner")
         .groupBy("account_number", "start")
         .agg(
             *_extent(),
             F.sum("payments").alias("payments"),
             F.count_distinct("merchant_id").alias("merchants"),
             total_amount("total_amount").alias("total_amount"),
-            F.bool_or("is_new").alias("is_new"),
         )
     )
