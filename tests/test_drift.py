@@ -6,7 +6,9 @@ from datetime import date
 import numpy as np
 import pytest
 
+from tests.builders import final_plan
 from tests.comparison import assert_same_rows
+from tillwatch.modeling import drift as drift_module
 from tillwatch.modeling.drift import fit_baseline, monthly_drift
 from tillwatch.modeling.jobs import DRIFT_BASELINE, predictor_drift
 from tillwatch.sources.scratch import materialize
@@ -45,3 +47,14 @@ def test_a_saved_baseline_is_used_as_it_is(spark, sample_dir, tmp_path):
     again = predictor_drift(spark, sample_dir, f"{tmp_path}/b", f"{tmp_path}/a/{DRIFT_BASELINE}")
     assert_same_rows(again.toArrow(), first.toArrow())
     assert not (tmp_path / "b" / DRIFT_BASELINE).exists()
+
+
+def test_values_are_counted_without_a_row_for_each(spark):
+    rows = spark.range(1000).selectExpr(
+        "IF(id < 500, NULL, 750D - id) AS half", "double(NULL) AS none", "double('NaN') AS nan"
+    )
+    baseline = {row.predictor: row for row in fit_baseline(rows, rows.columns).collect()}
+    assert set(baseline) == {"half", "nan"} and baseline["nan"].shares[-1] == 1
+    assert baseline["half"][1:] == (list(range(-200, 201, 50)), [0.1] * 10)
+    counts = drift_module._bin_counts(rows, {"half": baseline["half"].edges})
+    assert "Generate" not in final_plan(counts)

@@ -4,14 +4,17 @@ A baseline is a table of one row per `predictor`, with the `edges` of its decile
 of the rows between them. Stored once, it can be held against any later rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import utc_month_end
 from tillwatch.operators.joins import attach_fixed
 from tillwatch.operators.ordered import OrderedGroups, total
+from tillwatch.session import small_table
 from tillwatch.sources.schemas import quoted
 from tillwatch.sources.scratch import materialize
 
@@ -21,8 +24,9 @@ EDGE_TOLERANCE = 1e-7
 # Smaller shares count as this one, which keeps the logarithm of an empty bin finite.
 SMALLEST_SHARE = 1e-4
 
-_SKETCH_ACCURACY = 10_000
-_BRACKET = 10 / _SKETCH_ACCURACY
+# Keeps a double's sign, exponent and first six binary digits, so rounding keeps the order.
+_LEADING_BITS = -(2**46)
+_ROWS_PER_TALLY = 100_000
 
 
 def fit_baseline(features: DataFrame, predictors: Sequence[str]) -> DataFrame:
@@ -30,10 +34,11 @@ def fit_baseline(features: DataFrame, predictors: Sequence[str]) -> DataFrame:
 
     `features` is read three times, so it should be a stored table. Nulls are left out.
     """
-    values = _values(features, predictors)
-    edges = materialize(_decile_edges(values))
-    binned = attach_fixed(values, edges, ["predictor"]).withColumn("bin", _bin())
-    shares = binned.groupBy("predictor").agg(_shares().alias("shares"))
+    found = _decile_edges(features, predictors)
+    edges = small_table(
+        features.sparkSession, found.items(), "predictor string, edges array<double>"
+    )
+    shares = _bin_counts(features, found).groupBy("predictor").agg(_shares().alias("shares"))
     return attach_fixed(shares, edges, ["predictor"]).select("predictor", "edges", "shares")
 
 
@@ -42,13 +47,11 @@ def monthly_drift(features: DataFrame, baseline: DataFrame) -> DataFrame:
 
     By the usual rule of thumb, below 0.1 is stable and above 0.25 calls for retraining.
     """
-    predictors = [row.predictor for row in baseline.select("predictor").collect()]
-    values = _values(features, predictors, utc_month_end("transaction_time").alias("month_end"))
+    edges = dict(baseline.select("predictor", "edges").collect())
     months = (
-        attach_fixed(values, baseline.select("predictor", "edges"), ["predictor"])
-        .withColumn("bin", _bin())
-        .groupBy("predictor", "month_end")
-        .agg(F.count("*").alias("payments"), _shares().alias("observed"))
+        _bin_counts(features, edges, F.unix_date(utc_month_end("transaction_time")))
+        .groupBy("predictor", F.date_from_unix_date("part").alias("month_end"))
+        .agg(F.sum("count").alias("payments"), _shares().alias("observed"))
     )
 
     def term(observed: Column, expected: Column) -> Column:
@@ -60,43 +63,88 @@ def monthly_drift(features: DataFrame, baseline: DataFrame) -> DataFrame:
     return compared.select("predictor", "month_end", "payments", psi.alias("psi"))
 
 
-def _values(features: DataFrame, predictors: Sequence[str], *others: Column) -> DataFrame:
-    pairs = F.array(*(F.struct(F.lit(p), F.col(quoted(p)).cast("double")) for p in predictors))
-    named = pairs.cast("array<struct<predictor: string, value: double>>")
-    return features.select(*others, F.inline(named)).where("value IS NOT NULL")
+def _tallies(
+    features: DataFrame,
+    predictors: Sequence[str],
+    coarsen: Callable[[str, np.ndarray], np.ndarray],
+    part: Column | None = None,
+) -> DataFrame:
+    """The `count` of rows per `predictor`, whole number `part` and coarsened, non-null `value`.
+
+    Tasks count column by column. A row per value would multiply the table by its predictors.
+    """
+    at_once = _ROWS_PER_TALLY
+
+    def counted(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, *columns = pa.Table.from_batches(batches).columns
+        for name, column in zip(predictors, columns, strict=True):
+            values = coarsen(name, column.drop_null().to_numpy())
+            rows = pa.table({"part": parts.filter(column.is_valid()), "value": values})
+            tally = rows.group_by(["part", "value"], use_threads=False).aggregate(
+                [([], "count_all")]
+            )
+            yield from tally.append_column("predictor", pa.repeat(name, len(tally))).to_batches()
+
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, rows = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            rows += len(batch)
+            if rows >= at_once:
+                yield from counted(waiting)
+                waiting, rows = [], 0
+        if waiting:
+            yield from counted(waiting)
+
+    numbers = (F.col(quoted(name)).cast("double") for name in predictors)
+    return (
+        features.select((F.lit(0) if part is None else part).alias("_part"), *numbers)
+        .mapInArrow(in_chunks, "part int, value double, count_all bigint, predictor string")
+        .groupBy("predictor", "part", "value")
+        .agg(F.sum("count_all").alias("count"))
+    )
 
 
-def _decile_edges(values: DataFrame) -> DataFrame:
-    """Exact deciles, for which only about one value in fifty is shuffled.
+def _decile_edges(features: DataFrame, predictors: Sequence[str]) -> dict[str, list[float]]:
+    """Exact deciles, for which only the values close to one are shuffled.
 
-    A sketch brackets each decile well beyond its own error. Values outside all brackets are moved
-    to the end of one, which keeps their order and so every decile, but lets them be counted in
-    bulk before they are ranked.
+    Rounding keeps the order, so the deciles of the rounded values are the rounded deciles. A second
+    count leaves the values that round to one of them as they are, and takes the others in bulk.
     """
 
-    def sketched(shift: float) -> Column:
-        shares = [k / BINS + shift for k in range(1, BINS)]
-        return F.percentile_approx("value", shares, _SKETCH_ACCURACY)
+    def rounded(_: str, values: np.ndarray) -> np.ndarray:
+        return (values.view(np.int64) & _LEADING_BITS).view(np.float64)
 
-    brackets = materialize(
-        values.groupBy("predictor").agg(
-            F.count("*").alias("size"),
-            sketched(-_BRACKET).alias("lows"),
-            sketched(_BRACKET).alias("highs"),
-        )
-    )
-    moves = (f"WHEN value <= highs[{k}] THEN greatest(value, lows[{k}])" for k in range(BINS - 1))
-    moved = F.expr(f"CASE {' '.join(moves)} ELSE highs[{BINS - 2}] END AS value")
-    tallies = attach_fixed(values, brackets, ["predictor"]).groupBy("predictor", moved).count()
-    groups = OrderedGroups.of(materialize(tallies), ["predictor"], ["value"])
-    ranked = attach_fixed(groups.running(upto=total("count")).rows(), brackets, ["predictor"])
+    near = _deciles(_tallies(features, predictors, rounded))
+
+    def exact_if_near(name: str, values: np.ndarray) -> np.ndarray:
+        coarse = rounded(name, values)
+        return np.where(np.isin(coarse, near[name]), values, coarse)
+
+    return _deciles(_tallies(features, list(near), exact_if_near))
+
+
+def _deciles(tallies: DataFrame) -> dict[str, list[float]]:
+    stored = materialize(tallies)
+    sizes = materialize(stored.groupBy("predictor").agg(F.sum("count").alias("size")))
+    groups = OrderedGroups.of(stored, ["predictor"], ["value"])
+    ranked = attach_fixed(groups.running(upto=total("count")).rows(), sizes, ["predictor"])
     edges = (f"min(value) FILTER (WHERE upto * {BINS} >= size * {k})" for k in range(1, BINS))
-    return ranked.groupBy("predictor").agg(F.array(*map(F.expr, edges)).alias("edges"))
+    return dict(ranked.groupBy("predictor").agg(F.array(*map(F.expr, edges))).collect())
+
+
+def _bin_counts(
+    features: DataFrame, edges: Mapping[str, Sequence[float]], part: Column | None = None
+) -> DataFrame:
+    """`_tallies` with the bin as `value`. As in Spark, a difference that is NaN exceeds all."""
 
+    def bins(name: str, values: np.ndarray) -> np.ndarray:
+        exceeded = [~(values - edge <= EDGE_TOLERANCE) for edge in edges[name]]
+        return np.sum(exceeded, axis=0, dtype=np.uint8).astype(float)
 
-def _bin() -> Column:
-    return sum(F.expr(f"int(value - edges[{k}] > {EDGE_TOLERANCE})") for k in range(BINS - 1))
+    return _tallies(features, list(edges), bins, part)
 
 
 def _shares() -> Column:
-    return F.array(*(F.expr(f"count_if(bin = {number}) / count(*)") for number in range(BINS)))
+    shares = (f"sum(IF(value = {number}, count, 0)) / sum(count)" for number in range(BINS))
+    return F.array(*map(F.expr, shares))
