@@ -55,3 +55,13 @@ def test_both_weightings_grow_together_and_score_as_if_fitted_alone(spark, monke
     monkeypatch.setattr(forest, "grow_forest", meeting(Barrier(2), forest.grow_forest))
     by_class = experiments.compare_weightings(rows, TINY).where("weighting = 'class'")
     assert scores(by_class) == scores(alone.score(rows.where("split = 'test'")))
+
+
+def test_the_months_of_a_backtest_are_fitted_together(spark, monkeypatch):
+    paid = "date_add(DATE '2022-01-01', int(ingest_seq / 3)) AS transaction_date"
+    reported = "IF(label = 1, transaction_date, NULL) AS reported_date"
+    rows = noisy_rows(spark, 3).selectExpr("*", paid, reported)
+    alone = forest.FraudModel.fit(rows.where("month(transaction_date) < 4"), TINY)
+    monkeypatch.setattr(forest, "grow_forest", meeting(Barrier(3), forest.grow_forest))
+    april = experiments.walk_forward(rows, config=TINY).where("month(month_end) = 4")
+    assert scores(april) == scores(alone.score(rows.where("month(transaction_date) = 4")))
