@@ -6,8 +6,9 @@ from threading import Barrier
 import pytest
 
 from tests.test_stored_forest import noisy_rows
-from tillwatch.modeling import experiments, forest
-from tillwatch.modeling.settings import ForestSettings, TrainingConfig
+from tillwatch import session
+from tillwatch.modeling import experiments, forest, search
+from tillwatch.modeling.settings import ForestSettings, SearchSettings, TrainingConfig
 from tillwatch.plans import detection
 from tillwatch.session import side_by_side
 from tillwatch.sources.scratch import scratch_folder, scratch_scope
@@ -65,3 +66,13 @@ def test_the_months_of_a_backtest_are_fitted_together(spark, monkeypatch):
     monkeypatch.setattr(forest, "grow_forest", meeting(Barrier(3), forest.grow_forest))
     april = experiments.walk_forward(rows, config=TINY).where("month(month_end) = 4")
     assert scores(april) == scores(alone.score(rows.where("month(transaction_date) = 4")))
+
+
+def test_the_folds_of_a_search_run_together_with_the_losses_of_running_in_turn(spark, monkeypatch):
+    rows = noisy_rows(spark, 3)
+    config = TrainingConfig(search=SearchSettings({"trees": (2, 3), "max_depth": (2,)}, folds=2))
+    with monkeypatch.context() as patched:
+        patched.setattr(session, "_CONCURRENT_JOBS", 1)
+        in_turn = search.search_settings(rows, config).losses
+    monkeypatch.setattr(search, "_fold_losses", meeting(Barrier(2), search._fold_losses))
+    assert search.search_settings(rows, config).losses == in_turn
