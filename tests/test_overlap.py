@@ -7,9 +7,10 @@ import pytest
 
 from tests.test_stored_forest import noisy_rows
 from tillwatch import session
+from tillwatch.incremental.feature_store import FeatureStore
 from tillwatch.modeling import experiments, forest, search
 from tillwatch.modeling.settings import ForestSettings, SearchSettings, TrainingConfig
-from tillwatch.plans import detection
+from tillwatch.plans import detection, operations
 from tillwatch.session import side_by_side
 from tillwatch.sources.scratch import scratch_folder, scratch_scope
 
@@ -76,3 +77,14 @@ def test_the_folds_of_a_search_run_together_with_the_losses_of_running_in_turn(s
         in_turn = search.search_settings(rows, config).losses
     monkeypatch.setattr(search, "_fold_losses", meeting(Barrier(2), search._fold_losses))
     assert search.search_settings(rows, config).losses == in_turn
+
+
+def test_the_history_is_stored_while_the_first_model_is_trained(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    both = Barrier(2)
+    monkeypatch.setattr(operations, "end_to_end_run", meeting(both, outage))
+    monkeypatch.setattr(FeatureStore, "merge", meeting(both, lambda *_: None))
+    with pytest.raises(ConnectionError):
+        operations.score_delivered_files(spark, sample_dir, str(tmp_path))
+    assert not (tmp_path / "delivered/lines").exists()
