@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import column, failing_after, payments, reports
+from tillwatch.operators import joins
 from tillwatch.sources.commit_table import CommitTable
 from tillwatch.streaming import frauds
 from tillwatch.streaming.inbox import backfill
@@ -42,3 +43,21 @@ def test_merchants_are_counted_without_join_state(spark, feeds, tmp_path):
     result = backfill(frauds.MerchantRisk(spark, str(tmp_path)), **feeds)
     assert result.collect() == [("m1", 2, 3, 2 / 3)]
     assert not list(tmp_path.glob("checkpoint/state/*"))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_unreported_payments_stay_out_of_a_join_with_many_reports(spark, tmp_path, monkeypatch):
+    attach, joined = joins.attach, []
+
+    def recording(facts, *arguments):
+        joined.append(facts.count())
+        return attach(facts, *arguments)
+
+    monkeypatch.setattr(joins, "attach", recording)
+    result = backfill(
+        frauds.MerchantRisk(spark, str(tmp_path)),
+        payments={"a": payments(spark, *[{}] * 200), "b": payments(spark, {"event_id": None})},
+        reports={name: reports(spark, ("2022-01-02", f"e{n}")) for n, name in enumerate("ab", 1)},
+    )
+    assert result.collect() == [("m1", 2, 201, 2 / 201)]
+    assert sum(joined) == 2

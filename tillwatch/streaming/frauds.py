@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.features.merchants import KNOWN_FRAUDS
 from tillwatch.functions.times import hours_between
-from tillwatch.operators.joins import attach
+from tillwatch.operators.joins import attach_rare
 from tillwatch.sources.commit_table import CommitTable
 from tillwatch.sources.filesystem import list_names
 from tillwatch.sources.schemas import PAYMENT_ORDER, PAYMENTS, REPORTS
@@ -100,4 +100,4 @@ class MerchantRisk(_MatchingStream):
 
 
 def _match(payments: DataFrame, reports: DataFrame) -> DataFrame:
-    return attach(payments, reports, ["event_id"], "inner")
+    return attach_rare(payments, reports, ["event_id"])
