@@ -42,7 +42,8 @@ def report_on_saved_outputs(spark: SparkSession, out_dir: str) -> dict[str, Data
         reports[name] = publish_table(report, f"{out_dir}/reports/{name}")
 
     needed = ("transaction_time", "account_number", "transaction_amount", "label")
-    features = materialize(saved(FEATURE_CSV, StructType([FEATURES[name] for name in needed])))
+    reloaded = saved(FEATURE_CSV, StructType([FEATURES[name] for name in needed]))
+    features = materialize(reloaded, compression="zstd")
     flagged = saved(FLAGGED_CSV, StructType.fromDDL("label int, fraud_probability double"))
     scored = materialize(flagged.withColumnRenamed("fraud_probability", "score"))
 
@@ -59,10 +60,12 @@ def report_on_saved_outputs(spark: SparkSession, out_dir: str) -> dict[str, Data
 def analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save features, flagged scores and metrics as CSV, and report from those files alone.
 
-    Returns all reports in long form: one `figure` per `report`, `item` and `measure`.
+    Returns all reports in long form: one `figure` per `report`, `item` and `measure`. The feature
+    files, by far the largest, are compressed with gzip.
     """
     out_dir = output_folder(spark, out_dir)
-    for save in (feature_table, flag_predictions, threshold_metrics):
+    feature_table(spark, data_dir, out_dir, gzip=True)
+    for save in (flag_predictions, threshold_metrics):
         save(spark, data_dir, out_dir)
     reports = report_on_saved_outputs(spark, out_dir)
     return reduce(DataFrame.union, (_long_form(name, table) for name, table in reports.items()))
