@@ -1,10 +1,16 @@
 """Tables with one named column per category level."""
 
+from datetime import UTC, datetime
+from decimal import Decimal
+from itertools import cycle
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import final_plan
 from tillwatch.modeling import encoding
 from tillwatch.session import small_table
+from tillwatch.sources.csv_files import read_csv_verbatim, write_csv
 from tillwatch.sources.schemas import quoted
 
 
@@ -23,3 +29,59 @@ def test_the_raised_indicator_is_found_without_a_branch_per_column(spark):
     found = spark.range(3).select(encoding.raised_indicator(flags).alias("name"))
     assert found.collect() == [(None,), ("level_1",), ("level_2",)]
     assert "CASE WHEN" not in final_plan(found)
+
+
+def written_both_ways(spark, tmp_path, codes, note):
+    """The folders of a table written in runs and column by column, and the names in its runs."""
+    schema = "id int, note string, paid timestamp, amount decimal(9, 2), mcc string, mode string"
+    paid, notes = datetime(2022, 3, 4, 5, 6, 7, 8, UTC), cycle([note, "", None])
+    values = [(n, next(notes), paid, Decimal(n), code, f"{n % 3} ") for n, code in enumerate(codes)]
+    rows, categories = small_table(spark, values, schema).coalesce(1), ["mcc", "mode"]
+    levels = encoding.fit_levels(rows, categories, drop_first=True)
+    for name, in_runs in (("runs", True), ("fields", False)):
+        wide = encoding.to_indicator_columns(rows, levels, categories, in_runs)
+        write_csv(wide, str(tmp_path / name))
+    grouped = encoding.by_category(levels.collect()).values()
+    runs = [tuple(level.indicator for level in own) for own in grouped]
+    return tmp_path / "runs", tmp_path / "fields", runs
+
+
+# Made-up codes and notes with characters that mean something in CSV.
+@pytest.mark.parametrize(
+    ("code", "note", "scan"),
+    [
+        ('z "y", x\\', ' é, "quoted"\t', "Scan text"),
+        ("z", "a\x01\x00b", "Scan text"),
+        ("z", "two,0,0\nlines", "Scan csv"),
+        ("z\r\nz", "plain", "Scan csv"),
+    ],
+)
+def test_runs_give_the_bytes_and_values_of_single_columns(spark, tmp_path, code, note, scan):
+    codes = ["0", "é", "${x}" * 2, None, code, "é"]
+    in_runs, in_fields, runs = written_both_ways(spark, tmp_path, codes, note)
+    (written,), (expected,) = in_runs.glob("*.csv"), in_fields.glob("*.csv")
+    assert written.read_bytes() == expected.read_bytes()
+
+    rows, columns = read_csv_verbatim(spark, str(in_runs), runs)
+    raised = (encoding.raised_indicator({run: columns[run]}) for run in runs)
+    found = rows.select(columns["id"], columns["note"], *raised)
+    assert sorted(found.collect()) == [
+        ("0", note, "mcc_0", None),
+        ("1", None, "mcc_é", "mode_1 "),
+        ("2", None, None, "mode_2 "),
+        ("3", note, "mcc_missing_value", None),
+        ("4", None, f"mcc_{code}", "mode_1 "),
+        ("5", None, "mcc_é", "mode_2 "),
+    ]
+    assert scan in final_plan(found)
+
+
+def test_a_category_of_many_levels_is_one_column_until_it_is_written(spark, tmp_path):
+    rows = spark.range(1000, 3000).selectExpr("id", "string(id) AS mcc")
+    wide = encoding.to_indicator_columns(rows, encoding.fit_levels(rows, ["mcc"]), ["mcc"], True)
+    assert wide.columns == ["id", "mcc"]
+
+    write_csv(wide.limit(0), folder := str(tmp_path / "empty"))
+    names = tuple(f"mcc_{level}" for level in range(1000, 3000))
+    assert [file.read_text() for file in tmp_path.glob("*/*.csv")] == [f"id,{','.join(names)}\n"]
+    assert read_csv_verbatim(spark, folder, [names])[0].count() == 0

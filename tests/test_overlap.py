@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from threading import Barrier
+from types import SimpleNamespace
 
 import pytest
 
@@ -47,6 +48,18 @@ def test_features_are_exported_during_the_fit_and_before_a_model_is_saved(
     assert [output.name for output in tmp_path.iterdir()] == ["features"]
 
 
+def test_the_test_rows_are_scored_during_the_save_and_published_only_after_it(
+    spark, tmp_path, monkeypatch
+):
+    both = Barrier(2)
+    model = SimpleNamespace(save=meeting(both, outage))
+    monkeypatch.setattr(detection, "fit_calibrated", lambda *_: model)
+    monkeypatch.setattr(detection, "flag_test_rows", meeting(both, lambda split, *_: split))
+    with pytest.raises(ConnectionError):
+        detection.train_from_features(noisy_rows(spark, 3), str(tmp_path), TINY)
+    assert not list(tmp_path.iterdir())
+
+
 def scores(rows):
     return sorted(rows.select("ingest_seq", "raw_score").collect())
 
