@@ -85,3 +85,16 @@ def test_a_category_of_many_levels_is_one_column_until_it_is_written(spark, tmp_
     names = tuple(f"mcc_{level}" for level in range(1000, 3000))
     assert [file.read_text() for file in tmp_path.glob("*/*.csv")] == [f"id,{','.join(names)}\n"]
     assert read_csv_verbatim(spark, folder, [names])[0].count() == 0
+
+
+def test_dropping_the_first_levels_reads_each_row_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def code(number):
+        reads.add(1)
+        return str(number % 3)
+
+    levels = encoding.fit_levels(spark.range(30).select(code("id").alias("mcc")), ["mcc"], True)
+    assert sorted(level.indicator for level in levels.collect()) == ["mcc_1", "mcc_2"]
+    assert reads.value == 30

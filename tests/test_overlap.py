@@ -9,7 +9,7 @@ import pytest
 from tests.test_stored_forest import noisy_rows
 from tillwatch import session
 from tillwatch.incremental.feature_store import FeatureStore
-from tillwatch.modeling import experiments, forest, search
+from tillwatch.modeling import experiments, forest, growth, search
 from tillwatch.modeling.settings import ForestSettings, SearchSettings, TrainingConfig
 from tillwatch.plans import detection, operations
 from tillwatch.session import side_by_side
@@ -101,3 +101,16 @@ def test_the_history_is_stored_while_the_first_model_is_trained(
     with pytest.raises(ConnectionError):
         operations.score_delivered_files(spark, sample_dir, str(tmp_path))
     assert not (tmp_path / "delivered/lines").exists()
+
+
+def test_two_cohorts_of_trees_grow_together_into_the_forest_of_one(spark, monkeypatch):
+    def nodes():
+        return sorted(forest.FraudModel.fit(rows, config).forest.nodes().collect())
+
+    rows, config = noisy_rows(spark, 3), TrainingConfig(ForestSettings(3, 131), rows_per_task=150)
+    with monkeypatch.context() as patched:
+        patched.setattr(growth, "_COHORTS", 1)
+        as_one = nodes()
+    monkeypatch.setattr(growth, "_best_splits", meeting(Barrier(2), growth._best_splits))
+    assert nodes() == as_one
+    assert {node.tree for node in as_one} == set(range(131))
